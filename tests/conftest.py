@@ -15,7 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tessera-test-ckpt-")}
+    extra = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tessera-test-ckpt-"), "spark.driver.memory": "8g"}
     session = build_session("local[8]", "tessera-tests", 8, extra)
     session.sparkContext.setCheckpointDir(extra["spark.checkpoint.dir"])
     yield session
