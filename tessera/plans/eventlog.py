@@ -240,3 +240,64 @@ DECISION_POINT_TABLE_SQL = _EV_SQL + """
                lead(activity) OVER (PARTITION BY case_id ORDER BY position) AS branch FROM ev)
 SELECT case_id, position, channel, applicant_type, fee, result, branch FROM p WHERE activity = 'decide' AND branch IS NOT NULL
 """
+
+
+def decision_point_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A depth-10 classification tree explaining the branch taken after each decision.
+
+    Categorical features are indexed (a missing fee is its own category); the
+    predicted index maps back to a branch seen in the data.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+
+    t = process.decision_points(_events(spark, data_dir))
+    feats = ["channel", "applicant_type", "fee_c", "result"]
+    t = (t.withColumn("fee_c", F.coalesce(F.col("fee").cast("string"), F.lit("<none>")))
+         .withColumn("channel", F.coalesce("channel", F.lit("<none>")))
+         .withColumn("applicant_type", F.coalesce("applicant_type", F.lit("<none>")))
+         .withColumn("result", F.coalesce("result", F.lit("<none>"))))
+    label = StringIndexer(inputCol="branch", outputCol="y", stringOrderType="alphabetAsc").fit(t)
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in feats]
+    stages += [VectorAssembler(inputCols=[f"{c}_ix" for c in feats], outputCol="features"), label,
+               DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=4096),
+               IndexToString(inputCol="prediction", outputCol="predicted", labels=label.labels)]
+    model = Pipeline(stages=stages).fit(t)
+    return model.transform(t).select("case_id", "position", "branch", "predicted")
+
+
+def _relations(spark, data_dir):
+    """Log relations and the relations with one-activity loops removed (for the loop-aware variant)."""
+    from tessera.operators.discovery import log_relations, one_loops
+    ev = _events(spark, data_dir)
+    rel = log_relations(ev)
+    loops = one_loops(rel)
+    return rel, (log_relations(ev, loops) if loops else rel)
+
+
+def alpha_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of the nets found by the alpha algorithm and by its loop-aware variant."""
+    from tessera.operators.discovery import alpha_places, places_table
+    rel, reduced = _relations(spark, data_dir)
+    return places_table(spark, alpha_places(rel, False), "alpha").unionByName(
+        places_table(spark, alpha_places(rel, True, reduced), "alpha_plus"))
+
+
+def token_replay_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every case on the loop-aware alpha net: fitness, missing and remaining tokens."""
+    from tessera.operators.discovery import alpha_places, token_replay
+    ev = _events(spark, data_dir)
+    rel, reduced = _relations(spark, data_dir)
+    places = alpha_places(rel, True, reduced)
+    return token_replay(process.case_variants(ev), places).select(
+        "case_id", "fitness", "produced", "consumed", "missing", "remaining")
+
+
+def inductive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process tree from the directly-follows graph of complete events."""
+    from tessera.operators.discovery import inductive_tree
+    rel, _ = _relations(spark, data_dir)
+    rows = inductive_tree({"edges": rel["follows"], "starts": rel["starts"], "ends": rel["ends"],
+                           "activities": rel["activities"]})
+    return spark.createDataFrame(rows, "node int, parent int, operator string, label string")

@@ -231,3 +231,14 @@ k AS (SELECT alt_id, e, least(floor(e / 0.2) + 1, 5) AS bk FROM e)
 SELECT alt_id, count(*) FILTER (WHERE bk = 1) AS b1, count(*) FILTER (WHERE bk = 2) AS b2, count(*) FILTER (WHERE bk = 3) AS b3,
        count(*) FILTER (WHERE bk = 4) AS b4, count(*) FILTER (WHERE bk = 5) AS b5, avg(e) AS mean_efficiency FROM k GROUP BY alt_id
 """
+
+
+def electre_distillation(spark, data_dir):
+    from tessera.operators.distillation import distill
+    return distill(electre_credibility(spark, data_dir))
+
+
+def electre_consensus_rank(spark, data_dir):
+    from tessera.operators.distillation import consensus_rank
+    return consensus_rank(electre_distillation(spark, data_dir)).select(
+        "alt_id", "segment", "descending", "ascending", "position_sum", "rank")
