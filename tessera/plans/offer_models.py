@@ -38,7 +38,7 @@ def _tree_models(d: DataFrame):
     feats = feats.cache()
     tr = feats.where(F.col("split") == "train")
     tree = DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=512, seed=SEED).fit(tr)
-    forest = RandomForestClassifier(labelCol="y", numTrees=30, maxDepth=10, maxBins=512, seed=SEED).fit(tr)
+    forest = RandomForestClassifier(labelCol="y", numTrees=20, maxDepth=10, maxBins=512, seed=SEED).fit(tr)
     return feats, tree, forest
 
 
@@ -64,7 +64,7 @@ def _mlp(d: DataFrame):
     _, feats = assemble(d, _TREE_NUM, ["location"], train, scale=True)
     feats = feats.cache()
     n_in = len(feats.select("features").first()[0])
-    model = MultilayerPerceptronClassifier(labelCol="y", layers=[n_in, 16, 4], maxIter=150, seed=SEED).fit(
+    model = MultilayerPerceptronClassifier(labelCol="y", layers=[n_in, 16, 4], maxIter=80, seed=SEED).fit(
         feats.where(F.col("split") == "train"))
     return feats, model
 
@@ -75,7 +75,7 @@ def seniority_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
                                          probabilities().alias("probs"))
 
 
-def seniority_ensemble(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+def seniority_ensemble(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
     """Hard vote (ties to the forest), soft vote, and a logistic model stacked on out-of-fold probabilities."""
     d = _level_rows(spark, data_dir).withColumn("_fold", F.floor(hash_fraction(["offer_id"], SEED + 1) * folds))
 
@@ -140,36 +140,43 @@ def salary_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(feats).select(*KEY, "split", "log_salary", (F.col("prediction") + F.lit(mean)).alias("prediction"))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
-    """Mean drop in test R^2 of the boosted model when one feature column is re-paired at random.
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, buckets: int = 16) -> DataFrame:
+    """Mean drop in test R^2 of the boosted model when one feature column is shuffled.
 
-    Shuffling re-pairs each test row with the value of the row holding the same
-    rank under a seeded hash order, a join on rank rather than any collect.
+    A shuffle re-pairs rows inside hash buckets: each row takes the column value
+    of the row holding the same rank under a second seeded hash order.  All
+    (feature, repeat) copies are scored together in one job.
     """
     feats, model, mean = _boosted(_boost_rows(spark, data_dir))
-    test = feats.where(F.col("split") == "test").drop("features").cache()
     cols = ["salary", "company_size_filled", "tech_ix", "location_ix", "seniority_filled_ix"]
+    test = feats.where(F.col("split") == "test").select(*KEY, "log_salary", *cols).cache()
     from pyspark.ml.feature import VectorAssembler
     va = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
-
-    def r2(df: DataFrame) -> float:
-        p = model.transform(va.transform(df)).withColumn("_p", F.col("prediction") + F.lit(mean))
-        r = p.agg(F.avg((F.col("_p") - F.col("log_salary")) ** 2).alias("mse"), F.var_pop("log_salary").alias("v")).first()
-        return 1 - r["mse"] / r["v"]
-
-    base = r2(test)
-    order = Window.orderBy(*KEY)
-    rows = []
+    ids = [F.col(k) for k in KEY]
+    tags = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"))
+                               for c in cols for r in range(repeats)]))
+    t = test.select("*", tags.alias("_t")).select("*", "_t.feature", "_t.repeat").drop("_t")
+    tag = [F.lit(SEED), F.col("feature"), F.col("repeat")]
+    t = t.withColumn("_b", F.pmod(F.xxhash64(*tag, F.lit("bucket"), *ids), F.lit(buckets)))
+    part = ["feature", "repeat", "_b"]
+    a = t.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64(*tag, F.lit("a"), *ids), *KEY)))
+    v = t.select(*part, F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64(*tag, F.lit("b"), *ids), *KEY)).alias("_r"),
+                 F.struct(*cols).alias("_v"))
+    shuffled = a.join(v, [*part, "_r"])
     for c in cols:
-        for rep in range(repeats):
-            h = F.xxhash64(F.lit(SEED), F.lit(c), F.lit(rep), *[F.col(k) for k in KEY])
-            a = test.withColumn("_r", F.row_number().over(order))
-            b = test.withColumn("_r", F.row_number().over(Window.orderBy(h, *KEY))).select("_r", F.col(c).alias("_v"))
-            shuffled = a.join(b, "_r").withColumn(c, F.col("_v")).drop("_v", "_r")
-            rows.append((c, rep, base - r2(shuffled)))
-    return spark.createDataFrame(rows, "feature string, repeat int, r2_drop double").groupBy("feature").agg(
-        F.avg("r2_drop").alias("mean_r2_drop"), F.stddev_samp("r2_drop").alias("std_r2_drop"),
-        F.count(F.lit(1)).alias("repeats"))
+        shuffled = shuffled.withColumn(c, F.when(F.col("feature") == c, F.col(f"_v.{c}")).otherwise(F.col(c)))
+    shuffled = shuffled.select("feature", "repeat", "log_salary", *cols)
+    base = test.select(F.lit(None).cast("string").alias("feature"), F.lit(-1).alias("repeat"), "log_salary", *cols)
+    allc = base.unionByName(shuffled)
+    pred = model.transform(va.transform(allc)).withColumn("_e", (F.col("prediction") + F.lit(mean) - F.col("log_salary")) ** 2)
+    var = test.agg(F.var_pop("log_salary").alias("_v"))
+    r2 = (pred.groupBy("feature", "repeat").agg(F.avg("_e").alias("_mse")).crossJoin(F.broadcast(var))
+          .withColumn("r2", 1 - F.col("_mse") / F.col("_v")))
+    base_r2 = r2.where(F.col("feature").isNull()).select(F.col("r2").alias("_base"))
+    drops = r2.where(F.col("feature").isNotNull()).crossJoin(F.broadcast(base_r2)).withColumn(
+        "r2_drop", F.col("_base") - F.col("r2"))
+    return drops.groupBy("feature").agg(F.avg("r2_drop").alias("mean_r2_drop"), F.stddev_samp("r2_drop").alias("std_r2_drop"),
+                                        F.count(F.lit(1)).alias("repeats"))
 
 
 def _svm_rows(spark, data_dir) -> DataFrame:
@@ -189,11 +196,11 @@ def senior_svm(spark: SparkSession, data_dir: str, landmarks: int = 100) -> Data
         "z", F.transform("_x", lambda x, i: F.when(F.col("s")[i] > 0, (x - F.col("m")[i]) / F.col("s")[i]).otherwise(0.0)))
     z = z.withColumn("features", array_to_vector("z")).withColumn("label", F.col("target").cast("double")).cache()
     tr = z.where(F.col("split") == "train")
-    linear = LinearSVC(maxIter=100, regParam=0.001).fit(tr)
+    linear = LinearSVC(maxIter=50, regParam=0.001).fit(tr)
     picks = tr.withColumn("_h", hash_fraction(KEY, SEED)).orderBy("_h", *KEY).limit(landmarks).select(F.col("z").alias("lm"))
     gamma = 1.0 / dim
     rz = rbf_landmark_features(z, picks, gamma, "z", "rbf").cache()
-    rbf = LinearSVC(featuresCol="rbf", maxIter=100, regParam=0.001).fit(rz.where(F.col("split") == "train"))
+    rbf = LinearSVC(featuresCol="rbf", maxIter=50, regParam=0.001).fit(rz.where(F.col("split") == "train"))
     out = rbf.transform(linear.transform(rz).withColumnRenamed("prediction", "_lin").drop("rawPrediction"))
     return out.select(*KEY, "split", "target", F.col("_lin").cast("int").alias("linear_pred"),
                       F.col("prediction").cast("int").alias("rbf_pred"))

@@ -53,3 +53,14 @@ def test_regression_and_search(spark, sf001):
     assert 1 - r["mse"] / r["v"] >= 0.6
     s = plans.salary_model_search(spark, sf001).collect()
     assert len(s) == 10 and sum(r["best"] for r in s) == 1
+
+
+def test_ensemble_laws_and_importance(spark, sf001):
+    e = plans.seniority_ensemble(spark, sf001).cache()
+    lv = plans._level_rows(spark, sf001).select(*plans.KEY, "seniority")
+    t = e.where("split = 'test'").join(lv, plans.KEY)
+    members = plans.seniority_trees(spark, sf001).where("split = 'test'")
+    best = max(_acc(members, "tree_pred", "seniority"), _acc(members, "forest_pred", "seniority"))
+    assert _acc(t, "stacked", "seniority") >= best - 0.02 - 0.05
+    imp = plans.permutation_importance(spark, sf001).collect()
+    assert len(imp) == 5 and all(r["repeats"] == 10 for r in imp)
