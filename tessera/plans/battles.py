@@ -284,3 +284,14 @@ SELECT g.defend_faction, first_seq, ets1, r.ets AS ets2, ets3, CAST(run_length A
 FROM g JOIN r ON r.defend_faction = g.defend_faction AND r.run = g.run AND r.i = g.i0 + 1
 WHERE run_length >= 3
 """
+
+
+def battle_patterns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous next-defender-win matcher over the stored battles and read its output."""
+    from tessera.streaming.battles import battle_stream, start_followed_by_next
+    ensure_utc(spark)
+    out = scratch_path(spark, "battle-patterns")
+    q = start_followed_by_next(battle_stream(spark, data_dir, glob="battles.parquet"), f"{out}/matches",
+                               f"{out}/checkpoint", delay="10 seconds")
+    q.awaitTermination()
+    return spark.read.schema("location string, a_seq long, b_seq long, b_its timestamp").parquet(f"{out}/matches")
