@@ -94,10 +94,11 @@ def latest_per_key(ticks_df: DataFrame, key: str = "stock") -> DataFrame:
 def running_counts(ticks_df: DataFrame, key: str = "stock") -> DataFrame:
     """Ticks per stock with rank = 1 + stocks with more ticks.
 
-    The rank window runs over the per-stock counts only (one row per stock).
+    The rank comes from the histogram of distinct counts, joined back.
     """
+    from tessera.functions.ranking import rank_by_count
     counts = ticks_df.groupBy(key).agg(F.count(F.lit(1)).alias("ticks"))
-    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("ticks").desc())).cast("int"))
+    return rank_by_count(counts, "ticks").select(key, "ticks", "rank")
 
 
 def nth_per_window(ticks_df: DataFrame, n: int = 3, days: int = 7) -> DataFrame:
