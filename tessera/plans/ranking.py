@@ -242,3 +242,35 @@ def electre_consensus_rank(spark, data_dir):
     from tessera.operators.distillation import consensus_rank
     return consensus_rank(electre_distillation(spark, data_dir)).select(
         "alt_id", "segment", "descending", "ascending", "position_sum", "rank")
+
+
+def rank_svm_weights(spark, data_dir):
+    """Criterion weights of a linear SVM trained on differences of consecutively ranked products.
+
+    Products are ranked per segment by the additive utility score.  For a
+    linear scoring function, ordering every adjacent pair correctly orders all
+    pairs, so only the n - 1 adjacent differences per segment are formed (each
+    in both orientations), keeping the training set linear in the table.
+    """
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.functions import array_to_vector
+
+    alts, w = _scored(spark, data_dir)
+    cols = ["cost", "performance", "power", "rating"]
+    scored = alts.withColumn("score", ranking.additive_score(w))
+    stats = scored.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])
+    z = scored.crossJoin(F.broadcast(stats)).select(
+        "alt_id", "segment", "score",
+        F.array(*[(F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}") for c in cols]).alias("z"))
+    order = Window.partitionBy("segment").orderBy(F.col("score").desc(), F.col("alt_id").asc())
+    pairs = (z.withColumn("_nz", F.lead("z").over(order)).withColumn("_ns", F.lead("score").over(order))
+             .where(F.col("_nz").isNotNull() & (F.col("score") > F.col("_ns"))))
+    diff = F.zip_with("z", "_nz", lambda a, b: a - b)
+    train = (pairs.select(array_to_vector(diff).alias("features"), F.lit(1.0).alias("label"))
+             .unionByName(pairs.select(array_to_vector(F.transform(diff, lambda x: -x)).alias("features"),
+                                       F.lit(0.0).alias("label"))))
+    model = LinearSVC(maxIter=100, regParam=0.01, fitIntercept=False).fit(train)
+    coef = model.coefficients.toArray()
+    total = float(sum(abs(c) for c in coef)) or 1.0
+    rows = [(c, float(v), float(abs(v) / total)) for c, v in zip(cols, coef)]
+    return spark.createDataFrame(rows, "criterion string, weight double, share double")

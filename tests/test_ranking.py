@@ -51,3 +51,8 @@ def test_dea_properties(spark, sf001):
         assert r["cross_efficiency"] <= r["efficiency"] + 1e-6
     single = plans.efficiency_distribution(spark, sf001).count()
     assert single == len(rows)
+
+
+def test_rank_svm_recovers_utility_directions(spark, sf001):
+    w = {r["criterion"]: r["weight"] for r in plans.rank_svm_weights(spark, sf001).collect()}
+    assert w["cost"] < 0 and w["power"] < 0 and w["performance"] > 0 and w["rating"] > 0
