@@ -274,3 +274,50 @@ def rank_svm_weights(spark, data_dir):
     total = float(sum(abs(c) for c in coef)) or 1.0
     rows = [(c, float(v), float(abs(v) / total)) for c, v in zip(cols, coef)]
     return spark.createDataFrame(rows, "criterion string, weight double, share double")
+
+
+def preference_model_fit(spark, data_dir, passes: int = 40, lr: float = 0.5, margin: float = 0.02):
+    """Monotone additive utility and class threshold learned from classed products.
+
+    Class 1 marks products on their segment's first Pareto front (derived here
+    with Spark from the table).  Each criterion is min-max scaled (cost and
+    power reversed) and expanded into four ramp functions on a fixed grid; the
+    score is a non-negative combination, so every marginal is monotone.  Each
+    pass is one distributed aggregate of the hinge-loss gradient (17 numbers);
+    the weights are projected back to non-negative values summing to 1.
+    """
+    import numpy as np
+
+    alts = _alts(spark, data_dir)
+    fronts = frontiers.pareto_fronts(alts, OBJECTIVES)
+    d = alts.join(fronts.select("alt_id", (F.col("front") == 0).cast("int").alias("cls")), "alt_id")
+    crit = [c for c, _ in OBJECTIVES]
+    b = d.agg(*[F.min(c).alias(f"lo_{c}") for c in crit], *[F.max(c).alias(f"hi_{c}") for c in crit])
+    d = d.crossJoin(F.broadcast(b))
+    feats = []
+    for c, sign in OBJECTIVES:
+        x = (F.col(c) - F.col(f"lo_{c}")) / F.greatest(F.col(f"hi_{c}") - F.col(f"lo_{c}"), F.lit(1e-12))
+        x = 1 - x if sign > 0 else x
+        feats += [F.least(F.greatest((x - F.lit(k / 4)) * 4, F.lit(0.0)), F.lit(1.0)) for k in range(4)]
+    d = d.select("alt_id", "cls", F.array(*feats).alias("phi")).cache()
+    k = 4 * len(crit)
+    w = np.full(k, 1.0 / k)
+    t = 0.5
+    n = d.count()
+    for _ in range(passes):
+        wl = F.array(*[F.lit(float(v)) for v in w])
+        s = F.aggregate(F.zip_with("phi", wl, lambda a, c: a * c), F.lit(0.0), lambda acc, x: acc + x)
+        viol1 = (F.col("cls") == 1) & (s < F.lit(t + margin))
+        viol0 = (F.col("cls") == 0) & (s > F.lit(t - margin))
+        sign = F.when(viol1, -1.0).when(viol0, 1.0).otherwise(0.0)
+        g = d.select(F.transform("phi", lambda p: p * sign).alias("gw"), (-sign).alias("gt")).agg(
+            F.array(*[F.sum(F.col("gw")[i]) for i in range(k)]).alias("gw"), F.sum("gt").alias("gt")).first()
+        w = w - lr * np.array(g["gw"], dtype=float) / n
+        t = t - lr * float(g["gt"]) / n
+        w = np.maximum(w, 0.0)
+        w = w / w.sum() if w.sum() > 0 else np.full(k, 1.0 / k)
+    wl = F.array(*[F.lit(float(v)) for v in w])
+    s = F.aggregate(F.zip_with("phi", wl, lambda a, c: a * c), F.lit(0.0), lambda acc, x: acc + x)
+    acc = d.agg(F.avg(((s >= F.lit(t)).cast("int") == F.col("cls")).cast("double"))).first()[0]
+    rows = [(crit[i // 4], (i % 4) / 4, float(w[i]), float(t), float(acc)) for i in range(k)]
+    return spark.createDataFrame(rows, "criterion string, from_level double, weight double, threshold double, accuracy double")
