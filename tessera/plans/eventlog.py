@@ -301,3 +301,10 @@ def inductive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inductive_tree({"edges": rel["follows"], "starts": rel["starts"], "ends": rel["ends"],
                            "activities": rel["activities"]})
     return spark.createDataFrame(rows, "node int, parent int, operator string, label string")
+
+
+def alignment_conformance(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Alignment fitness per case and log precision against the frequent directly-follows model."""
+    from tessera.operators.discovery import alignment_conformance as align, frequent_dfg
+    cv = process.case_variants(_events(spark, data_dir)).cache()
+    return align(cv, frequent_dfg(cv, min_share))

@@ -63,3 +63,18 @@ def test_distillation_orders(spark, sf001):
     d = ranking.electre_consensus_rank(spark, sf001).cache()
     assert d.where("descending < 1 or ascending < 1").count() == 0
     assert d.groupBy("segment").agg(F.min("rank").alias("m")).where("m <> 1").count() == 0
+
+
+def test_alignment_cost_brute_force():
+    from tessera.operators.discovery import END, START, align_cost
+    succ = {START: {"a"}, "a": {"b", "c"}, "b": {"d"}, "c": {"d"}, "d": {END}}
+    assert align_cost(list("abd"), succ) == 0
+    assert align_cost(list("ad"), succ) == 1
+    assert align_cost(list("abxd"), succ) == 1
+    assert align_cost(list("dba"), succ) == 4
+
+
+def test_alignment_on_event_log(spark, sf001):
+    r = eventlog.alignment_conformance(spark, sf001).agg(
+        F.min("fitness"), F.max("fitness"), F.first("precision"), F.count("*")).first()
+    assert 0 <= r[0] <= r[1] <= 1 and 0 < r[2] <= 1 and r[3] > 0
