@@ -245,23 +245,24 @@ SELECT case_id, position, channel, applicant_type, fee, result, branch FROM p WH
 def decision_point_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-10 classification tree explaining the branch taken after each decision.
 
-    Categorical features are indexed (a missing fee is its own category); the
-    predicted index maps back to a branch seen in the data.
+    Channel, applicant type and result are indexed categories; the fee is numeric
+    with a sentinel below every fee for a missing one, so missing is its own
+    value.  The predicted index maps back to a branch seen in the data.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 
     t = process.decision_points(_events(spark, data_dir))
-    feats = ["channel", "applicant_type", "fee_c", "result"]
-    t = (t.withColumn("fee_c", F.coalesce(F.col("fee").cast("string"), F.lit("<none>")))
+    feats = ["channel", "applicant_type", "result"]
+    t = (t.withColumn("fee_n", F.coalesce(F.col("fee"), F.lit(-1.0)))
          .withColumn("channel", F.coalesce("channel", F.lit("<none>")))
          .withColumn("applicant_type", F.coalesce("applicant_type", F.lit("<none>")))
          .withColumn("result", F.coalesce("result", F.lit("<none>"))))
     label = StringIndexer(inputCol="branch", outputCol="y", stringOrderType="alphabetAsc").fit(t)
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in feats]
-    stages += [VectorAssembler(inputCols=[f"{c}_ix" for c in feats], outputCol="features"), label,
-               DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=4096),
+    stages += [VectorAssembler(inputCols=[f"{c}_ix" for c in feats] + ["fee_n"], outputCol="features"), label,
+               DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=256),
                IndexToString(inputCol="prediction", outputCol="predicted", labels=label.labels)]
     model = Pipeline(stages=stages).fit(t)
     return model.transform(t).select("case_id", "position", "branch", "predicted")

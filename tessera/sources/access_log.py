@@ -27,4 +27,6 @@ def parse_access_log(df: DataFrame, line: str = "line", keep: list[str] | None =
         groups["method"].alias("method"), groups["endpoint"].alias("endpoint"),
         groups["protocol"].alias("protocol"), groups["status"].cast("int").alias("status"),
         groups["size"].try_cast("bigint").alias("size"))
-    return parsed.where(F.col("ts").isNotNull() & F.col("size").isNotNull())
+    # one-row generator: the filter below stays above the regex extraction
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns])))).where(
+        F.col("ts").isNotNull() & F.col("size").isNotNull())

@@ -26,25 +26,35 @@ def decode_battles(df: DataFrame, payload: str = "payload") -> DataFrame:
     A field that is absent, null or of the wrong JSON type (text for the names and
     times, integer for the counts and winner, a parsable time) is missing.
     ``location`` may be null.  Typed fields are filled only on ok rows.
+
+    The payload is parsed once into a variant column and each field's type and
+    value are separate columns.  The decoded row leaves through a one-row
+    generator (``inline``), so later filters on decoded fields stay above it
+    instead of being pushed down and re-parsing the text once per reference.
     """
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    text = {n: F.when(_type(v, n) == "STRING", F.try_variant_get(v, f"$.{n}", "string")) for n in _TEXT}
-    ints = {out: F.when(_type(v, n).isin(_INTEGER_TYPES), F.try_variant_get(v, f"$.{n}", "int"))
-            for n, out in _INTS.items()}
-    times = {n: F.when(_type(v, n) == "STRING",
-                       F.try_to_timestamp(F.try_variant_get(v, f"$.{n}", "string"), F.lit(_TS_FORMAT)))
+    v = F.col("_v")
+    parsed = df.select("seq", F.try_parse_json(F.col(payload)).alias("_v"))
+    names = ["location", *_TEXT, *_INTS, *_TIMES]
+    typed = parsed.select("seq", F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
+                          *[F.schema_of_variant(F.variant_get(v, f"$.{n}", "variant")).alias(f"_t_{n}") for n in names],
+                          *[F.try_variant_get(v, f"$.{n}", "string").alias(f"_s_{n}") for n in ["location", *_TEXT, *_TIMES]],
+                          *[F.try_variant_get(v, f"$.{n}", "int").alias(f"_i_{n}") for n in _INTS])
+    text = {n: F.when(F.col(f"_t_{n}") == "STRING", F.col(f"_s_{n}")) for n in _TEXT}
+    ints = {out: F.when(F.col(f"_t_{n}").isin(_INTEGER_TYPES), F.col(f"_i_{n}")) for n, out in _INTS.items()}
+    times = {n: F.when(F.col(f"_t_{n}") == "STRING", F.try_to_timestamp(F.col(f"_s_{n}"), F.lit(_TS_FORMAT)))
              for n in _TIMES}
+    fields = typed.select("seq", "_obj", F.when(F.col("_t_location") == "STRING", F.col("_s_location")).alias("location"),
+                          *[e.alias(n) for n, e in {**text, **ints, **times}.items()])
     present = F.lit(True)
-    for c in [*text.values(), *ints.values(), *times.values()]:
-        present = present & c.isNotNull()
-    status = (F.when(~is_object, "bad_json").when(~present, "missing_field")
-              .when(~ints["winner"].isin(1, 2), "bad_winner").otherwise("ok"))
-    location = F.when(_type(v, "location") == "STRING", F.try_variant_get(v, "$.location", "string"))
+    for n in [*text, *ints, *times]:
+        present = present & F.col(n).isNotNull()
+    status = (F.when(~F.col("_obj"), "bad_json").when(~present, "missing_field")
+              .when(~F.col("winner").isin(1, 2), "bad_winner").otherwise("ok"))
+    out = fields.withColumn("status", status)
     ok = F.col("status") == "ok"
-    typed = {"location": location, **text, **ints, **times}
-    out = df.select("seq", F.col(payload)).withColumn("status", status)
-    return out.select("seq", *[F.when(ok, e).alias(n) for n, e in typed.items()], "status")
+    cols = ["location", *text, *ints, *times]
+    row = F.struct(F.col("seq"), *[F.when(ok, F.col(n)).alias(n) for n in cols], F.col("status"))
+    return out.select(F.inline(F.array(row)))
 
 
 def battles(df: DataFrame) -> DataFrame:
