@@ -61,7 +61,7 @@ class WindowStateWriter:
                          .first()["max_ts"])
             open_state = (spark.read.parquet(f"{self.out}/state").where(F.col("epoch") == prev)
                           .where(~F.col("is_closed")).drop("epoch", "is_closed"))
-        typed = ticks(batch)
+        typed = ticks(batch).persist()
         batch_max = typed.agg(F.max("ts")).first()[0]
         seed = F.lit(prior_max).cast("timestamp") if prior_max is not None else None
         accepted = drop_late_ticks(typed, self.delay_days, prior_max=seed)
@@ -85,6 +85,7 @@ class WindowStateWriter:
             self.publish(state.join(touched, ["window_start", "stock"], "left_semi"), spark, epoch)
         (spark.createDataFrame([(new_max,)], "max_ts timestamp")
          .write.mode("overwrite").parquet(f"{self.out}/clock/epoch={epoch}"))
+        typed.unpersist()
 
 
 def read_window_table(spark: SparkSession, out: str) -> DataFrame:
