@@ -91,9 +91,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rarest = (marked.select("doc_id", F.explode("own").alias("word")).join(rarity, "word")
               .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("idf", "word")), asc=False).alias("r"))
               .select("doc_id", F.slice("r.word", 1, RAREST).alias("rarest")))
-    notices = docs.sparkSession.createDataFrame(
-        [(k, label, key, w, at) for k, (label, key, text) in enumerate(TEMPLATES) for at, w in enumerate(text.split()) if w not in COMMON],
-        "notice int, label string, key string, word string, place int")
+    entries = [F.struct(F.lit(k).alias("notice"), F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(w).alias("word"), F.lit(at).alias("place"))
+               for k, (label, key, text) in enumerate(TEMPLATES) for at, w in enumerate(text.split()) if w not in COMMON]
+    notices = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
     postings = notices.join(rarity, "word", "left").na.fill(0.1, ["idf"])
     looked_up = (marked.join(rarest, "doc_id").select("doc_id", F.explode(F.filter("hits", lambda x: F.array_contains("rarest", x["word"]))).alias("h"), "rarest")
                  .select("doc_id", "h.at", F.col("h.word").alias("word")))

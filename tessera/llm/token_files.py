@@ -10,8 +10,10 @@ half file and any store that Spark reaches will do.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,18 @@ _HALF = np.uint64(32)
 _SCALE = np.uint64(SCALE)
 
 
+class ByteNames(dict):
+    """The characters by which a byte-level tokenizer writes the bytes of each character."""
+
+    def __init__(self, splitter):
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.splitter.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class WordEncoder:
     """Ids of whole texts from a tokenizer that treats white-space separated words one by one.
 
@@ -48,11 +62,17 @@ class WordEncoder:
 
     def __init__(self, path: str, end_id: int = END_ID):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.model = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[str, bytes] = {}
+        self.merges, self.byte_names = self.model.model, ByteNames(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
+        self.marks = dict(zip(",.", self._ids([",", "."])))
+        trial = ["token", "encoder", "\u00e9l\u00e8ve"]
+        #: Whether the short way for plain words holds for this tokenizer.
+        self.plain = [self._plain_ids(w) for w in trial] == self._ids(trial) == self._ids([w.upper() for w in trial]) and all(
+            self._ids([trial[0] + m])[0] == self._ids(trial[:1])[0] + ids for m, ids in self.marks.items())
 
     @classmethod
     def of(cls, path: str, end_id: int = END_ID) -> "WordEncoder":
@@ -65,12 +85,25 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; one that ends in a comma or full stop is its stem and that mark."""
-        stems = {w: w[:-1] for w in words if w[-1] in ",." and w[:-1].isalpha()}
-        new = [w for w in {*words.difference(stems), *stems.values(), ",", "."} if w not in self.known]
-        self.known.update(zip(new, self._ids(new)))
-        self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
+    def _plain_ids(self, word: str) -> bytes:
+        """Ids of one lower-case word of letters, from the merge model alone: such a word passes the steps before it unchanged."""
+        if not word.isascii():
+            word = word.translate(self.byte_names)
+        return struct.pack(f"<{len(found := self.merges.tokenize(word))}I", *[t.id for t in found])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words.  Words of letters differ only in case and in a comma or full stop at the end."""
+        rest = []
+        for word in words:
+            stem = (word[:-1] if word[-1] in ",." else word).lower() if self.plain else ""
+            if not stem.isalpha() or "\u03a3" in word or not is_normalized("NFC", stem):
+                rest.append(word)
+                continue
+            ids = self.known.get(stem)
+            if ids is None:
+                ids = self.known[stem] = self._plain_ids(stem)
+            self.known[word] = ids + self.marks[word[-1]] if word[-1] in ",." else ids
+        self.known.update(zip(rest, self._ids(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with the end id, as little-endian unsigned 32-bit integers."""
@@ -85,7 +118,7 @@ class WordEncoder:
             except KeyError:
                 if len(self.known) > MEMORY:
                     self.known.clear()
-                self._learn({w for w in set(words) if w not in self.known})
+                self._learn([w for w in set(words) if w not in self.known])
                 ids = b"".join([self.known[w] for w in words])
             out.append(ids + self.end)
         return out
