@@ -10,7 +10,6 @@ half file and any store that Spark reaches will do.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from unicodedata import is_normalized
@@ -38,6 +37,11 @@ _HALF = np.uint64(32)
 _SCALE = np.uint64(SCALE)
 
 
+def id_kind(vocabulary: int) -> str:
+    """The narrowest unsigned integers that hold all ids; narrow ids halve what is written and shuffled."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 class ByteNames(dict):
     """The characters by which a byte-level tokenizer writes the bytes of each character."""
 
@@ -65,7 +69,8 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.model = Tokenizer.from_file(path)
-        self.end = np.array([end_id], "<u4").tobytes()
+        self.kind = id_kind(self.model.get_vocab_size())
+        self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
         self.merges, self.byte_names = self.model.model, ByteNames(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
         self.marks = dict(zip(",.", self._ids([",", "."])))
@@ -83,13 +88,13 @@ class WordEncoder:
         return cls._ready[key]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.kind).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _plain_ids(self, word: str) -> bytes:
         """Ids of one lower-case word of letters, from the merge model alone: such a word passes the steps before it unchanged."""
         if not word.isascii():
             word = word.translate(self.byte_names)
-        return struct.pack(f"<{len(found := self.merges.tokenize(word))}I", *[t.id for t in found])
+        return np.array([t.id for t in self.merges.tokenize(word)], self.kind).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words.  Words of letters differ only in case and in a comma or full stop at the end."""
@@ -106,7 +111,7 @@ class WordEncoder:
         self.known.update(zip(rest, self._ids(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text with the end id, as little-endian unsigned 32-bit integers."""
+        """Ids of each text with the end id, as little-endian unsigned integers of the encoder's kind."""
         out = []
         for text in texts:
             if any(c in text for c in "\x1c\x1d\x1e\x1f"):
@@ -207,7 +212,7 @@ BLOCK_SCHEMA = ("part long, block long, doc_ids array<{id}>, lengths array<long>
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and its ids as little-endian unsigned 32-bit integers, the end id last."""
+    """doc_id and its ids as little-endian unsigned integers (see ``id_kind``), the end id last."""
     rows = as_text(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,14 +226,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id_col:
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, kind: str) -> np.ndarray:
     """The shared frequency table from all ids.  One row per id of the vocabulary reaches the driver."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                own = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 own[:len(total)] += total
                 total = own
         seen = np.flatnonzero(total)
@@ -238,9 +243,9 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     return frequency_table(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.float64))
 
 
-def write_blocks(encoded: DataFrame, table: np.ndarray, partitions: int | None = None) -> DataFrame:
+def write_blocks(encoded: DataFrame, table: np.ndarray, kind: str, partitions: int | None = None) -> DataFrame:
     """Blocks of ids in ascending order of doc_id: by ``part``, then ``block``."""
-    kind = encoded.schema["doc_id"].dataType.simpleString()
+    id_name, width = encoded.schema["doc_id"].dataType.simpleString(), np.dtype(kind).itemsize
     names = [f.split()[0] for f in BLOCK_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,9 +253,9 @@ def write_blocks(encoded: DataFrame, table: np.ndarray, partitions: int | None =
         docs, held, size, block, id_type = [], [], 0, 0, None
 
         def flush() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.frombuffer(b"".join(held), kind).astype("<u4")
             lanes, payload, places = coder.encode(ids)
-            row = [part, block, docs, [len(h) // 4 for h in held], len(ids), lanes, payload, places, zlib.crc32(ids.tobytes())]
+            row = [part, block, docs, [len(h) // width for h in held], len(ids), lanes, payload, places, zlib.crc32(ids.tobytes())]
             kinds = [pa.int64(), pa.int64(), pa.list_(id_type), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=names)
 
@@ -259,7 +264,7 @@ def write_blocks(encoded: DataFrame, table: np.ndarray, partitions: int | None =
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
                 held.append(ids.as_py())
-                size += len(held[-1]) // 4
+                size += len(held[-1]) // width
                 if size >= BLOCK_IDS:
                     yield flush()
                     docs, held, size, block = [], [], 0, block + 1
@@ -267,7 +272,7 @@ def write_blocks(encoded: DataFrame, table: np.ndarray, partitions: int | None =
             yield flush()
 
     ordered = encoded.repartitionByRange(*([partitions] if partitions else []), "doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(run, BLOCK_SCHEMA.format(id=kind))
+    return ordered.mapInArrow(run, BLOCK_SCHEMA.format(id=id_name))
 
 
 def read_blocks(blocks: DataFrame, table: np.ndarray) -> DataFrame:
@@ -304,8 +309,9 @@ def token_index(docs: DataFrame, tokenizer: str | None = None, end_id: int = END
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     space = Workspace(docs.sparkSession, "tokens")
     encoded = space.save(encode_texts(docs, tokenizer, end_id, id_col, text_col), "ids", compression="zstd")
-    table = count_ids(encoded)
-    blocks = space.save(write_blocks(encoded, table), "blocks", compression="uncompressed")
+    kind = WordEncoder.of(tokenizer, end_id).kind
+    table = count_ids(encoded, kind)
+    blocks = space.save(write_blocks(encoded, table, kind), "blocks", compression="uncompressed")
     space.drop("ids")
     sizes = blocks.groupBy("part", "block").agg(F.sum("n_ids").alias("n"))
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
