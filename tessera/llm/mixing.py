@@ -148,5 +148,6 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, from not at all to three times."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1).cast("long"), "copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    extra = "_" * (1 + max(map(len, docs.columns)))  # longer than any column name, so it clashes with none
+    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1).cast("long"), "copies").alias(extra))
+    return docs.join(copies, "doc_id").withColumn(extra, F.explode(extra)).select(*docs.columns)

@@ -22,7 +22,7 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Score for two alike tokens of a document to be both personal or both not.
-AGREEMENT = 2.0
+AGREEMENT = 8.0
 #: A token is marked when it is personal with at least this probability.
 CERTAIN = 0.8
 _CANDIDATE = re.compile(r"[0-9@]")
