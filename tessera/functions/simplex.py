@@ -20,7 +20,7 @@ def _pivot(t: np.ndarray, r: int, c: int) -> None:
 
 def _run(t: np.ndarray, basis: list[int], allowed: np.ndarray) -> bool:
     """Minimize with Bland's rule; the last row holds reduced costs. False if unbounded."""
-    for _ in range(10_000):
+    while True:  # the rule never visits a basis twice, so this ends
         reduced = np.where(allowed, t[-1, :-1], 0.0)
         entering = np.flatnonzero(reduced < -_EPS)
         if entering.size == 0:
@@ -37,7 +37,6 @@ def _run(t: np.ndarray, basis: list[int], allowed: np.ndarray) -> bool:
         r = int(min(ties, key=lambda i: basis[i]))
         _pivot(t, r, c)
         basis[r] = c
-    raise RuntimeError("simplex did not converge")
 
 
 def minimize(c: np.ndarray, a_eq: np.ndarray, b_eq: np.ndarray

@@ -44,8 +44,10 @@ def is_upper_token(tok: Column) -> Column:
 
 
 def bigrams(tokens: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(tokens) - 1),
-                       lambda i: F.concat_ws(" ", F.element_at(tokens, i), F.element_at(tokens, i + 1)))
+    """Neighbouring token pairs; none for fewer than two tokens."""
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - 1, F.lit(1))),
+                        lambda i: F.concat_ws(" ", F.get(tokens, i - 1), F.get(tokens, i)))
+    return F.when(F.size(tokens) > 1, pairs).otherwise(F.array().cast("array<string>"))
 
 
 def with_match_spans(df: DataFrame, text: str, pattern: str, out: str = "spans") -> DataFrame:

@@ -106,7 +106,7 @@ def score_curves(scored: DataFrame, score: str, gold: str) -> DataFrame:
         F.sum((F.col("recall") - F.col("_pr")) * (F.col("precision") + F.col("_pp")) / 2).alias("pr_auc"))
 
 
-def dawid_skene(voted: DataFrame, votes: str = "votes", iterations: int = 50) -> DataFrame:
+def dawid_skene(voted: DataFrame, votes: str = "votes", tolerance: float = 1e-9) -> DataFrame:
     """Rule reliabilities and P(spam) per vote pattern by Dawid-Skene EM, without gold labels.
 
     EM runs on the distinct vote patterns with their counts: at most 3^6 rows
@@ -121,7 +121,8 @@ def dawid_skene(voted: DataFrame, votes: str = "votes", iterations: int = 50) ->
     spam = (V == SPAM).sum(1)
     ham = (V == HAM).sum(1)
     q = np.where(spam + ham > 0, (spam + 0.5) / (spam + ham + 1.0), 0.5)
-    for _ in range(iterations):
+    moved = np.inf
+    while moved > tolerance:  # each round raises the likelihood, so the probabilities settle
         prior = (w * q).sum() / w.sum()
         conf = np.zeros((2, k, 3))
         for c, resp in ((1, q), (0, 1 - q)):
@@ -132,6 +133,7 @@ def dawid_skene(voted: DataFrame, votes: str = "votes", iterations: int = 50) ->
         idx = np.where(V == HAM, 0, np.where(V == SPAM, 1, 2))
         ls = np.log(prior) + np.log(conf[1, np.arange(k), idx]).sum(1)
         lh = np.log(1 - prior) + np.log(conf[0, np.arange(k), idx]).sum(1)
-        q = 1.0 / (1.0 + np.exp(lh - ls))
+        new = 1.0 / (1.0 + np.exp(lh - ls))
+        moved, q = np.abs(new - q).max(), new
     table = spark.createDataFrame([(list(map(int, v)), float(p)) for v, p in zip(V, q)], f"{votes} array<int>, p_spam double")
     return voted.join(F.broadcast(table), votes)

@@ -37,6 +37,11 @@ def assemble(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
     return model, model.transform(df)
 
 
+def bins_for(model, least: int = 32) -> int:
+    """Bins that a tree needs so that no category of an :func:`assemble` model is too many."""
+    return max([least, *(len(labels) + 2 for s in model.stages if hasattr(s, "labelsArray") for labels in s.labelsArray)])
+
+
 def probabilities(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))
 

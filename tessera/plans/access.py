@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.scans import chunked_running, time_bucket
 from tessera.operators import alerts
 from tessera.session import ensure_utc
 from tessera.sources.access_log import REQUEST_COLS, parse_access_log as parse
@@ -74,3 +75,14 @@ ACCESS_ALERTS_SQL = _REQ_SQL + """
 )
 SELECT ip, ts, method, endpoint, alert_count FROM a WHERE alert_count IS NOT NULL
 """
+
+
+def error_entry_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For failed requests, the page that the same address had fetched last before."""
+    requests = _requests(spark, data_dir).select("ip", "ts", "endpoint", (F.col("status") >= 400).alias("failed"))
+    # One row per moment with fetches; failures of the same moment come first, so they see earlier ones only.
+    fetched = requests.where(~F.col("failed")).groupBy("ip", "ts").agg(F.min("endpoint").alias("page")).select(
+        "ip", "ts", F.lit(1).alias("kind"), "page", F.lit(None).cast("string").alias("endpoint"))
+    failed = requests.where("failed").select("ip", "ts", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("page"), "endpoint")
+    rows = chunked_running(fetched.unionByName(failed), ["ip"], ["ts", "kind"], time_bucket("ts", 86400), F.col("page"), "last", "from_endpoint")
+    return rows.where("kind = 0").groupBy("from_endpoint", "endpoint").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("ip").alias("addresses"))

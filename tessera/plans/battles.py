@@ -35,7 +35,7 @@ def battle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every payload; valid events and quarantined payloads go to separate tables."""
     ensure_utc(spark)
     raw = read_table(spark, data_dir, "battles")
-    decoded = decode_battles(raw).join(raw.select("seq", "payload"), "seq")
+    decoded = decode_battles(raw, keep=("payload",))
     out = scratch_path(spark, "battles")
     write_validated(decoded, f"{out}/events", f"{out}/quarantine", good_cols=[*BATTLE_COLS, "status"],
                     raw_cols=["seq", "payload"])
@@ -45,6 +45,22 @@ def battle_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(bad)
 
 
+def faction_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of every faction against every other, seen from both sides; a battle without a valid winner is an error."""
+    ensure_utc(spark)
+    met = (decode_battles(read_table(spark, data_dir, "battles"), filled=("ok", "bad_winner"))
+           .where(F.col("status").isin("ok", "bad_winner") & (F.col("attack_faction") != F.col("defend_faction"))))
+
+    def side(own: str, other: str, role: int):
+        return F.struct(F.col(f"{own}_faction").alias("faction"), F.col(f"{other}_faction").alias("opponent"), (F.col("winner") == role).alias("won"),
+                        F.col(f"{own}_units").alias("units"), F.col(f"{other}_units").alias("opponent_units"), (F.col("status") == "ok").alias("ok"))
+
+    sides = met.select(F.inline(F.array(side("attack", "defend", 1), side("defend", "attack", 2))))
+    return sides.groupBy("faction", "opponent").agg(
+        F.count(F.lit(1)).alias("battles"), F.count_if(F.col("ok") & F.col("won")).alias("wins"), F.count_if(~F.col("ok")).alias("errors"),
+        F.avg(F.when(F.col("ok"), F.col("units"))).alias("mean_units"), F.avg(F.when(F.col("ok"), F.col("opponent_units"))).alias("mean_opponent_units"))
+
+
 def underdog_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _battles(spark, data_dir)
     cond = (((F.col("attack_units") < F.col("defend_units")) & (F.col("winner") == 1))

@@ -11,6 +11,7 @@ from tessera.session import ensure_utc, scratch_path
 from tessera.sources.event_log import clean_event_log
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
+from tessera.sources.xes import EVENT_SCHEMA, parse_documents
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,3 +310,13 @@ def alignment_conformance(spark: SparkSession, data_dir: str, min_share: float =
     from tessera.operators.discovery import alignment_conformance as align, frequent_dfg
     cv = process.case_variants(_events(spark, data_dir)).cache()
     return align(cv, frequent_dfg(cv, min_share))
+
+
+def event_log_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of all readable documents as a table; the names of the others go to a table beside it."""
+    ensure_utc(spark)
+    out = scratch_path(spark, "event-documents")
+    parse_documents(read_table(spark, data_dir, "log_files")).write.partitionBy("readable").parquet(out)
+    rows = spark.read.schema(EVENT_SCHEMA).parquet(out)
+    rows.where("not readable").select("file_name").write.parquet(f"{out}-unreadable")
+    return rows.where("readable").drop("readable")

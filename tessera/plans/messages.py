@@ -165,7 +165,7 @@ SELECT tp, fp, tn, fn, (tp + tn) / (tp + fp + tn + fn) AS accuracy, 2 * tp / (2
        sqrt(tp / (tp + fn) * tn / (tn + fp)) AS gmean, greatest(tp + fn, tn + fp) / (tp + fp + tn + fn) AS baseline FROM c
 """
 
-SLICE_METRICS_SQL = _VOTES_SQL + """
+SLICE_METRICS_SQL = _VOTES_SQL + r"""
 , p AS (SELECT CASE WHEN spam_votes > ham_votes THEN 1 ELSE 0 END AS pred, gold, text FROM mv
         WHERE spam_votes <> ham_votes AND gold IS NOT NULL),
 s AS (
@@ -248,3 +248,10 @@ s AS (SELECT msg_id, sum(ls) AS ls, sum(lh) AS lh FROM t JOIN l USING (tok) GROU
 SELECT m.msg_id, 1 / (1 + exp((ln(1 - ps) + coalesce(s.lh, 0)) - (ln(ps) + coalesce(s.ls, 0)))) AS p_spam
 FROM m LEFT JOIN s USING (msg_id), pr
 """
+
+
+def bag_of_clusters(spark, data_dir):
+    """Tokens of each message counted by word cluster; tokens without a cluster count as UNK."""
+    clusters = read_table(spark, data_dir, "word_clusters").select(F.col("word").alias("token"), "cluster")
+    return (tokenize_messages(spark, data_dir).join(clusters, "token", "left")
+            .groupBy("msg_id", F.coalesce("cluster", F.lit("UNK")).alias("cluster")).agg(F.count(F.lit(1)).alias("n")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scans import chunked_index
-from tessera.operators.models import assemble, hash_fraction, probabilities, rbf_landmark_features
+from tessera.operators.models import assemble, bins_for, hash_fraction, probabilities, rbf_landmark_features
 from tessera.operators.vectors import knn_join
 from tessera.plans.offers import LEVELS, encoded_offers, offers, seniority_level
 
@@ -34,11 +34,11 @@ def _level_name(col: str) -> F.Column:
 
 def _tree_models(d: DataFrame):
     train = d.where(F.col("split") == "train")
-    _, feats = assemble(d, _TREE_NUM, ["location"], train)
+    coded, feats = assemble(d, _TREE_NUM, ["location"], train)
     feats = feats.cache()
     tr = feats.where(F.col("split") == "train")
-    tree = DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=512, seed=SEED).fit(tr)
-    forest = RandomForestClassifier(labelCol="y", numTrees=20, maxDepth=10, maxBins=512, seed=SEED).fit(tr)
+    tree = DecisionTreeClassifier(labelCol="y", maxDepth=10, maxBins=bins_for(coded, 512), seed=SEED).fit(tr)
+    forest = RandomForestClassifier(labelCol="y", numTrees=20, maxDepth=10, maxBins=bins_for(coded, 512), seed=SEED).fit(tr)
     return feats, tree, forest
 
 
@@ -124,13 +124,13 @@ def _boost_rows(spark, data_dir) -> DataFrame:
 def _boosted(d: DataFrame):
     """Gradient-boosted trees on residuals from the training mean of log salary (100 rounds, rate 0.1).
 
-    Features are those of the seniority trees (salary among them) plus the filled seniority.
+    Features are company size, technology, location and seniority; nothing comes from the salary columns.
     """
     train = d.where(F.col("split") == "train")
-    _, feats = assemble(d, ["salary", "company_size_filled", "tech_ix"], ["location", "seniority_filled"], train)
+    coded, feats = assemble(d, ["company_size_filled", "tech_ix"], ["location", "seniority_filled"], train)
     mean = train.agg(F.avg("log_salary")).first()[0]
     feats = feats.withColumn("_resid", F.col("log_salary") - F.lit(mean)).cache()
-    model = GBTRegressor(labelCol="_resid", maxIter=100, stepSize=0.1, maxDepth=3, maxBins=512, lossType="squared",
+    model = GBTRegressor(labelCol="_resid", maxIter=100, stepSize=0.1, maxDepth=5, maxBins=bins_for(coded, 512), lossType="squared",
                          seed=SEED).fit(feats.where(F.col("split") == "train"))
     return feats, model, mean
 

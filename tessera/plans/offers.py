@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import salary as ops
@@ -179,3 +179,45 @@ SELECT seniority, CAST(CASE seniority WHEN 'trainee' THEN 0 WHEN 'junior' THEN 1
        avg(salary) FILTER (WHERE band = 's5') AS s5, avg(CASE WHEN band = 's5' THEN 1.0 ELSE 0.0 END) AS offers_share_s5
 FROM s GROUP BY seniority
 """
+
+
+def offer_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month with files: offers that stayed from the month before, returned, are new, or have gone."""
+    seen = read_table(spark, data_dir, "job_offers").select("offer_id", F.substring("source_file", 1, 6).alias("_m")).distinct()
+    months = seen.groupBy("_m").agg(F.count(F.lit(1)).alias("offers")).withColumn("_k", F.row_number().over(Window.orderBy("_m")))
+    last = F.lag("_k").over(Window.partitionBy("offer_id").orderBy("_k"))
+    came = seen.join(months, "_m").withColumn("_last", last).groupBy("_m", "_k", "offers").agg(
+        F.count_if(F.col("_last") == F.col("_k") - 1).alias("stayed"), F.count_if(F.col("_last") < F.col("_k") - 1).alias("returned"),
+        F.count_if(F.col("_last").isNull()).alias("new"))
+    before = F.lag("offers").over(Window.orderBy("_k"))  # one row per month
+    return came.select(F.substring("_m", 1, 4).try_cast("int").alias("year"), F.substring("_m", 5, 2).try_cast("int").alias("month"), "offers", "stayed",
+                       "returned", "new", F.coalesce(before - F.col("stayed"), F.lit(0)).alias("gone"))
+
+
+OFFER_TURNOVER_SQL = """
+WITH o AS (SELECT DISTINCT offer_id, left(source_file, 6) AS m FROM job_offers),
+k AS (SELECT m, row_number() OVER (ORDER BY m) AS k FROM (SELECT DISTINCT m FROM o)),
+x AS (SELECT offer_id, k FROM o JOIN k USING (m))
+SELECT left(kk.m, 4)::INT AS year, substr(kk.m, 5, 2)::INT AS month,
+       (SELECT count(*) FROM x WHERE x.k = kk.k) AS offers,
+       (SELECT count(*) FROM x WHERE x.k = kk.k AND offer_id IN (SELECT offer_id FROM x y WHERE y.k = kk.k - 1)) AS stayed,
+       (SELECT count(*) FROM x WHERE x.k = kk.k AND offer_id NOT IN (SELECT offer_id FROM x y WHERE y.k = kk.k - 1)
+          AND offer_id IN (SELECT offer_id FROM x y WHERE y.k < kk.k - 1)) AS returned,
+       (SELECT count(*) FROM x WHERE x.k = kk.k AND offer_id NOT IN (SELECT offer_id FROM x y WHERE y.k < kk.k)) AS new,
+       (SELECT count(*) FROM x WHERE x.k = kk.k - 1 AND offer_id NOT IN (SELECT offer_id FROM x y WHERE y.k = kk.k)) AS gone
+FROM k kk
+"""
+
+
+def offer_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A constant, the codes of six attributes and their 15 pairwise products, for models of interactions."""
+    names = ["location", "technology", "seniority", "company_size", "year", "month"]
+    rows = ingest_offers(read_table(spark, data_dir, "job_offers"))
+    coded = rows
+    for name in names:  # each code table has one row per value of the attribute
+        order = Window.orderBy(F.col(name).isNull(), name)
+        codes = rows.select(name).distinct().select(F.col(name).alias("_v"), (F.row_number().over(order) - 1).cast("long").alias(f"_{name}"))
+        coded = coded.join(codes, F.col(name).eqNullSafe(F.col("_v"))).drop("_v")
+    own = [F.col(f"_{n}") for n in names]
+    products = [a * b for k, a in enumerate(own) for b in own[k + 1:]]
+    return coded.select("offer_id", "year", "month", F.array(F.lit(1).cast("long"), *own, *products).alias("features"))

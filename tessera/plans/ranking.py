@@ -126,7 +126,9 @@ def efficiency_distribution(spark, data_dir):
     r = units.crossJoin(F.broadcast(grid)).withColumn("_r", ratio)
     best = r.groupBy("segment", "a", "b").agg(F.max("_r").alias("_best"))
     e = r.join(best, ["segment", "a", "b"]).withColumn("_e", F.col("_r") / F.col("_best"))
-    bucket = F.least(F.floor(F.col("_e") / 0.2) + 1, F.lit(5))
+    bucket = F.lit(1)
+    for bound in (0.2, 0.4, 0.6, 0.8):  # compared as they are written: 0.6 / 0.2 is below 3 in floating point
+        bucket = bucket + (F.col("_e") >= bound).cast("int")
     return e.groupBy("alt_id").agg(*[F.count_if(bucket == i).alias(f"b{i}") for i in range(1, 6)],
                                    F.avg("_e").alias("mean_efficiency"))
 
@@ -227,7 +229,7 @@ WITH u AS (SELECT * FROM alternatives WHERE cost > 0 AND power > 0 AND performan
 g AS (SELECT x.i / 10 AS a, y.i / 10 AS b FROM range(1, 10) x(i), range(1, 10) y(i)),
 r AS (SELECT alt_id, segment, a, b, (b * performance + (1 - b) * rating) / (a * cost + (1 - a) * power) AS r FROM u, g),
 e AS (SELECT alt_id, r / max(r) OVER (PARTITION BY segment, a, b) AS e FROM r),
-k AS (SELECT alt_id, e, least(floor(e / 0.2) + 1, 5) AS bk FROM e)
+k AS (SELECT alt_id, e, 1 + (e >= 0.2::DOUBLE)::INT + (e >= 0.4::DOUBLE)::INT + (e >= 0.6::DOUBLE)::INT + (e >= 0.8::DOUBLE)::INT AS bk FROM e)
 SELECT alt_id, count(*) FILTER (WHERE bk = 1) AS b1, count(*) FILTER (WHERE bk = 2) AS b2, count(*) FILTER (WHERE bk = 3) AS b3,
        count(*) FILTER (WHERE bk = 4) AS b4, count(*) FILTER (WHERE bk = 5) AS b5, avg(e) AS mean_efficiency FROM k GROUP BY alt_id
 """
