@@ -9,7 +9,7 @@ variant inside ``mapInPandas`` and is joined back to the cases.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import count
 
 import pandas as pd
@@ -146,107 +146,121 @@ def token_replay(case_variants: DataFrame, places: list) -> DataFrame:
     return case_variants.join(scored, "variant").withColumn("fitness", fit)
 
 
-def inductive_tree(rel_dfg: dict) -> list[tuple[int, int | None, str, str | None]]:
-    """Block-structured process tree from the directly-follows graph (directly-follows inductive miner).
-
-    Tries exclusive-choice, sequence, parallel and loop cuts in that order and
-    falls back to a flower loop.  Rows are (node, parent, operator, label).
+def _groups(nodes: Iterable[str], linked: Callable[[str, str], bool]) -> list[set[str]]:
+    """Connected groups of nodes, in order of their least member."""
+    left, out = sorted(nodes), []
+    while left:
+        group, stack = set(), [left[0]]
+        while stack:
+            x = stack.pop()
+            if x not in group:
+                group.add(x)
+                stack += [y for y in left if y not in group and (linked(x, y) or linked(y, x))]
+        out.append(group)
+        left = [x for x in left if x not in group]
+    return out
+
+
+def _reachable(nodes: set[str], edges: set[tuple[str, str]]) -> dict[str, set[str]]:
+    out = {}
+    for a in nodes:
+        seen, stack = set(), [a]
+        while stack:
+            x = stack.pop()
+            new = {y for z, y in edges if z == x} - seen
+            seen |= new
+            stack += new
+        out[a] = seen
+    return out
+
+
+def _sequence(nodes: set[str], edges: set[tuple[str, str]]) -> list[set[str]]:
+    """Parts that follow each other: groups joined by mutual or missing reachability, first part first."""
+    reach = _reachable(nodes, edges)
+    parts = _groups(nodes, lambda a, b: (b in reach[a]) == (a in reach[b]))
+    rank = {id(p): sum(any(b in reach[a] for a in q for b in p) for q in parts if q is not p) for p in parts}
+    return sorted(parts, key=lambda p: rank[id(p)])
+
+
+def _redo_parts(nodes: set[str], edges: set[tuple[str, str]], starts: set[str], ends: set[str]) -> list[set[str]]:
+    """Groups entered only from end activities and left only to start activities."""
+    inner = {(a, b) for a, b in edges if a not in starts | ends and b not in starts | ends}
+    groups = _groups(nodes - starts - ends, lambda a, b: (a, b) in inner)
+    return [g for g in groups if all(a in ends for a, b in edges if b in g and a not in g) and all(b in starts for a, b in edges if a in g and b not in g)]
+
+
+def inductive_tree(log: dict, project: Callable[[set[str]], dict]) -> list[tuple[int, int | None, str, str | None]]:
+    """Block-structured process tree from directly-follows graphs.
+
+    ``log`` has edges, starts, ends and activities.  Exclusive choice, sequence, parallel and loop
+    cuts are tried in that order; a loop over all activities is the last resort.  A part of a
+    sequence that an edge jumps over is a choice with a silent step.  Under a parallel cut the
+    graph of each part comes from ``project(activities)``, the relations of the log without the
+    others and its number of cases, as the others stand between the steps of a part.  Rows are
+    (node, parent, operator, label); the first child of a loop is its body, the others redo it.
     """
-    edges = rel_dfg["edges"]
-    ids = count()
-    rows: list[tuple[int, int | None, str, str | None]] = []
-
-    def comps(nodes, linked):
-        nodes = set(nodes)
-        seen, out = set(), []
-        for n in sorted(nodes):
-            if n in seen:
-                continue
-            stack, comp = [n], set()
-            while stack:
-                x = stack.pop()
-                if x in comp:
-                    continue
-                comp.add(x)
-                stack.extend(y for y in nodes if y not in comp and linked(x, y))
-            seen |= comp
-            out.append(comp)
-        return out
-
-    def reach(nodes):
-        r = {a: {b for b in nodes if (a, b) in edges} for a in nodes}
-        changed = True
-        while changed:
-            changed = False
-            for a in nodes:
-                extra = set().union(*[r[b] for b in r[a]]) - r[a] if r[a] else set()
-                if extra:
-                    r[a] |= extra
-                    changed = True
-        return r
-
-    def build(nodes, starts, ends, parent):
-        nid = next(ids)
+    ids, rows = count(), []
+
+    def add(parent: int | None, operator: str, label: str | None = None) -> int:
+        rows.append((next(ids), parent, operator, label))
+        return rows[-1][0]
+
+    def build(nodes: set[str], edges: set[tuple[str, str]], starts: set[str], ends: set[str], parent: int | None, skipped: bool = False) -> None:
+        if skipped:
+            parent = add(parent, "xor")
+            add(parent, "tau")
+        edges = {(a, b) for a, b in edges if a in nodes and b in nodes}
         if len(nodes) == 1:
-            (a,) = nodes
-            if (a, a) in edges:
-                rows.append((nid, parent, "loop", None))
-                rows.append((next(ids), nid, "activity", a))
-                rows.append((next(ids), nid, "tau", None))
-            else:
-                rows.append((nid, parent, "activity", a))
+            (name,) = nodes
+            loop = add(parent, "loop") if (name, name) in edges else parent
+            add(loop, "activity", name)
+            if loop != parent:
+                add(loop, "tau")
             return
-        xor = comps(nodes, lambda a, b: (a, b) in edges or (b, a) in edges)
-        if len(xor) > 1:
-            rows.append((nid, parent, "xor", None))
-            for c in xor:
-                build(c, _starts(c, starts), _ends(c, ends), nid)
+
+        def part(p: set[str], scope: set[tuple[str, str]], node: int, skip: bool = False) -> None:
+            first = {b for a, b in scope if b in p and a not in p} | starts & p
+            last = {a for a, b in scope if a in p and b not in p} | ends & p
+            build(p, scope, first, last, node, skip)
+
+        choice = _groups(nodes, lambda a, b: (a, b) in edges)
+        if len(choice) > 1:
+            node = add(parent, "xor")
+            for p in choice:
+                part(p, edges, node)
             return
-        r = reach(nodes)
-        sccs = comps(nodes, lambda a, b: b in r[a] and a in r[b])
-        groups = comps(range(len(sccs)), lambda i, j: not any(b in r[a] for a in sccs[i] for b in sccs[j])
-                       and not any(b in r[a] for a in sccs[j] for b in sccs[i]))
-        parts = [set().union(*[sccs[i] for i in g]) for g in groups]
-        if len(parts) > 1:
-            parts.sort(key=lambda p: -sum(1 for q in parts if q is not p and any(b in r[a] for a in p for b in q)))
-            rows.append((nid, parent, "seq", None))
-            for p in parts:
-                build(p, _starts(p, starts), _ends(p, ends), nid)
+        steps = _sequence(nodes, edges)
+        if len(steps) > 1:
+            node, at = add(parent, "seq"), {x: k for k, p in enumerate(steps) for x in p}
+            jumps = [(at[a], at[b]) for a, b in edges] + [(-1, at[x]) for x in starts] + [(at[x], len(steps)) for x in ends]
+            for k, p in enumerate(steps):
+                part(p, edges, node, any(i < k < j for i, j in jumps))
             return
-        par = comps(nodes, lambda a, b: not ((a, b) in edges and (b, a) in edges))
-        if len(par) > 1 and all(p & starts and p & ends for p in par):
-            rows.append((nid, parent, "and", None))
-            for p in par:
-                build(p, _starts(p, starts), _ends(p, ends), nid)
+        parallel = _groups(nodes, lambda a, b: not ((a, b) in edges and (b, a) in edges))
+        if len(parallel) > 1 and all(p & starts and p & ends for p in parallel):
+            node, cases = add(parent, "and"), project(nodes)["cases"]
+            for p in parallel:
+                own = project(p)
+                build(p, own["follows"], own["starts"], own["ends"], node, own["cases"] < cases)
             return
-        body_seed = starts | ends
-        def linked(a, b):
-            return (((a, b) in edges and not (a in ends and b in starts))
-                    or ((b, a) in edges and not (b in ends and a in starts)))
-
-        loop_parts = comps(nodes, linked)
-        body = set().union(*[p for p in loop_parts if p & body_seed])
-        redo = [p for p in loop_parts if not (p & body_seed)]
-        if redo and body:
-            rows.append((nid, parent, "loop", None))
-            build(body, _starts(body, starts), _ends(body, ends), nid)
+        redo = _redo_parts(nodes, edges, starts, ends)
+        again = {(a, b) for a, b in edges if a in ends and b in starts}
+        body = nodes - set().union(*redo)
+        inside = {(a, b) for a, b in edges if a in body and b in body} - again
+        if redo or again and len(_groups(body, lambda a, b: (a, b) in inside)) + len(_sequence(body, inside)) > 2:
+            node = add(parent, "loop")
+            build(body, inside, starts, ends, node)
             for p in redo:
-                build(p, _starts(p, set()), _ends(p, set()), nid)
+                part(p, edges, node)
+            if again:
+                add(node, "tau")
             return
-        rows.append((nid, parent, "loop", None))
-        rows.append((next(ids), nid, "tau", None))
-        for a in sorted(nodes):
-            rows.append((next(ids), nid, "activity", a))
-
-    def _starts(part, starts):
-        s = {a for a in part if a in starts or any((b, a) in edges for b in rel_dfg["activities"] - part)}
-        return s or set(part)
-
-    def _ends(part, ends):
-        e = {a for a in part if a in ends or any((a, b) in edges for b in rel_dfg["activities"] - part)}
-        return e or set(part)
+        node = add(parent, "loop")
+        add(node, "tau")
+        for name in sorted(nodes):
+            add(node, "activity", name)
 
-    build(set(rel_dfg["activities"]), set(rel_dfg["starts"]), set(rel_dfg["ends"]), None)
+    build(set(log["activities"]), set(log["edges"]), set(log["starts"]), set(log["ends"]), None)
     return rows
 
 

@@ -298,10 +298,17 @@ def token_replay_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inductive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process tree from the directly-follows graph of complete events."""
-    from tessera.operators.discovery import inductive_tree
-    rel, _ = _relations(spark, data_dir)
+    from tessera.operators.discovery import inductive_tree, log_relations
+    ev = _events(spark, data_dir).where(F.col("lifecycle") == "complete").cache()
+    rel = log_relations(ev)
+
+    def project(activities: set[str]) -> dict:
+        cases = ev.where(F.col("activity").isin(*activities)).select("case_id").distinct().count()
+        return log_relations(ev, rel["activities"] - activities) | {"cases": cases}
+
     rows = inductive_tree({"edges": rel["follows"], "starts": rel["starts"], "ends": rel["ends"],
-                           "activities": rel["activities"]})
+                           "activities": rel["activities"]}, project)
+    ev.unpersist()
     return spark.createDataFrame(rows, "node int, parent int, operator string, label string")
 
 

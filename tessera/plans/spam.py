@@ -143,18 +143,18 @@ HAM_TEMPLATES = ["i love this {}", "this {} brings back memories", "the {} is be
 SPAM_SUFFIX = " check out my channel http://promo.example.test"
 
 
-def behaviour_tests(spark: SparkSession, data_dir: str, lexicon_size: int = 20) -> DataFrame:
+def behaviour_tests(spark: SparkSession, data_dir: str, least_count: int = 5) -> DataFrame:
     """Failure rates on templated cases, label-keeping edits and label-flipping edits.
 
-    The lexicon is the commonest words of ham training messages; invariance
-    edits add punctuation and change case; directional edits append a
-    promotion to ham test messages, which must not lower p_spam.
+    The lexicon is every word that ham training messages have at least
+    ``least_count`` times; invariance edits add a word without meaning; directional
+    edits append a promotion to messages predicted ham, which must turn them to spam.
     """
     d = split_messages(spark, data_dir).cache()
     model = _text_model(d.where(F.col("split") == "train"))
     ham_words = (d.where((F.col("split") == "train") & (F.col("gold") == 0))
                  .select(F.explode("tokens").alias("w")).where(F.col("w").rlike(r"^\p{L}+$"))
-                 .groupBy("w").count().orderBy(F.col("count").desc(), "w").limit(lexicon_size))
+                 .groupBy("w").count().where(F.col("count") >= least_count))
     tmpl = spark.createDataFrame([(t, 1) for t in SPAM_TEMPLATES] + [(t, 0) for t in HAM_TEMPLATES],
                                  "template string, expect int")
     cases = tmpl.crossJoin(ham_words).select(F.expr("replace(template, '{}', w)").alias("text"), "expect")
@@ -164,12 +164,12 @@ def behaviour_tests(spark: SparkSession, data_dir: str, lexicon_size: int = 20)
     test = d.where(F.col("split") == "test").select("msg_id", "text", "gold")
     base = _p_spam(model, test.withColumn("tokens", ws_tokens(F.lower(F.col("text"))))).select(
         "msg_id", F.col("p_spam").alias("p0"))
-    inv_text = F.concat(F.upper(F.col("text")), F.lit("!"))
+    inv_text = F.concat(F.col("text"), F.lit(" hmm"))
     inv = _p_spam(model, test.withColumn("tokens", ws_tokens(F.lower(inv_text)))).join(base, "msg_id").select(
         F.lit("invariance").alias("test"), ((F.col("p_spam") >= 0.5) != (F.col("p0") >= 0.5)).alias("failed"))
     ham = test.where(F.col("gold") == 0)
     dirv = _p_spam(model, ham.withColumn("tokens", ws_tokens(F.lower(F.concat("text", F.lit(SPAM_SUFFIX)))))).join(
-        base, "msg_id").select(F.lit("directional").alias("test"), (F.col("p_spam") < F.col("p0") - 1e-12).alias("failed"))
+        base, "msg_id").select(F.lit("directional").alias("test"), (F.col("p_spam") < 0.5).alias("failed"), "p0").where("p0 < 0.5").drop("p0")
     allc = mft.unionByName(inv).unionByName(dirv)
     return allc.groupBy("test").agg(F.count(F.lit(1)).alias("cases"), F.count_if("failed").alias("failures"),
                                     F.avg(F.col("failed").cast("double")).alias("failure_rate"))
@@ -191,32 +191,37 @@ SYNONYMS = {
 
 
 def _edit(text: str, rng: np.random.Generator) -> str:
+    """One random edit among those that change the text; a text that none can change stays."""
     words = text.split(" ")
-    kind = int(rng.integers(5))
-    idx = [i for i, w in enumerate(words) if w]
-    if not idx:
-        return text
-    i = idx[int(rng.integers(len(idx)))]
-    w = words[i]
-    if kind == 0 and len(w) >= 2:
-        j = int(rng.integers(len(w) - 1))
-        words[i] = w[:j] + w[j + 1] + w[j] + w[j + 2:]
-    elif kind == 1 and len(w) >= 2:
-        j = int(rng.integers(len(w)))
-        words[i] = w[:j] + w[j + 1:]
-    elif kind == 2:
-        spots = [j for j, ch in enumerate(w) if ch.lower() in KEYBOARD]
-        if spots:
-            j = spots[int(rng.integers(len(spots)))]
-            alt = KEYBOARD[w[j].lower()]
-            words[i] = w[:j] + alt[int(rng.integers(len(alt)))] + w[j + 1:]
-    elif kind == 3 and len(idx) >= 2:
-        p = int(rng.integers(len(idx) - 1))
-        a, b = idx[p], idx[p + 1]
-        words[a], words[b] = words[b], words[a]
-    elif kind == 4 and w.lower() in SYNONYMS:
-        words[i] = SYNONYMS[w.lower()]
-    return " ".join(words)
+    own = [i for i, w in enumerate(words) if w]
+
+    def swap_letters(w: str) -> list[str]:
+        return [w[:j] + w[j + 1] + w[j] + w[j + 2:] for j in range(len(w) - 1) if w[j] != w[j + 1]]
+
+    def drop_letter(w: str) -> list[str]:
+        return [w[:j] + w[j + 1:] for j in range(len(w))] if len(w) > 1 else []
+
+    def typo(w: str) -> list[str]:
+        return [w[:j] + c + w[j + 1:] for j, old in enumerate(w) for c in KEYBOARD.get(old.lower(), "")]
+
+    def synonym(w: str) -> list[str]:
+        return [SYNONYMS[w.lower()]] if w.lower() in SYNONYMS else []
+
+    for kind in rng.permutation(5).tolist():
+        if kind == 4:
+            pairs = [(a, b) for a, b in zip(own, own[1:]) if words[a] != words[b]]
+            if pairs:
+                a, b = pairs[int(rng.integers(len(pairs)))]
+                words[a], words[b] = words[b], words[a]
+                return " ".join(words)
+            continue
+        change = (swap_letters, drop_letter, typo, synonym)[kind]
+        for at in rng.permutation(len(own)).tolist():
+            ways = change(words[own[at]])
+            if ways:
+                words[own[at]] = ways[int(rng.integers(len(ways)))]
+                return " ".join(words)
+    return text
 
 
 def _augment_batch(msg_id: pd.Series, copy: pd.Series, text: pd.Series) -> pd.Series:
@@ -226,9 +231,11 @@ def _augment_batch(msg_id: pd.Series, copy: pd.Series, text: pd.Series) -> pd.Se
             out.append(t)
             continue
         rng = np.random.default_rng([SEED, int(i), int(c)])
-        for _ in range(2):
-            t = _edit(t, rng)
-        out.append(t)
+        once = _edit(t, rng)
+        twice = _edit(once, rng)
+        while twice == t and once != t:  # the second edit undid the first
+            twice = _edit(once, rng) if len(once) > 3 else once
+        out.append(twice)
     return pd.Series(out)
 
 

@@ -93,4 +93,6 @@ def read_window_table(spark: SparkSession, out: str) -> DataFrame:
     out = out.rstrip("/")
     last = spark.read.parquet(f"{out}/clock").agg(F.max("epoch")).first()[0]
     state = spark.read.parquet(f"{out}/state")
-    return state.where(F.col("is_closed") | (F.col("epoch") == last)).drop("epoch", "is_closed")
+    # A version without its clock was cut off between the two writes and will be written again.
+    whole = state.where(F.col("epoch") <= last)
+    return whole.where(F.col("is_closed") | (F.col("epoch") == last)).drop("epoch", "is_closed")

@@ -1,3 +1,6 @@
+from functools import cache
+
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.discovery import alpha_places, inductive_tree, replay_variant
@@ -37,11 +40,64 @@ def test_alpha_plus_handles_short_loops():
     assert ("c", "b") not in {(a, b) for A, B in alpha_places(_rel([list("abcd"), list("abcbcd")])) for a in A for b in B}
 
 
-def test_inductive_tree_shapes():
-    traces = [list("abcd"), list("acbd"), list("aed")]
+def _tree(traces):
+    def project(activities):
+        own = [t for t in ([a for a in t if a in activities] for t in traces) if t]
+        return _rel(own) | {"cases": len(own)}
     rel = _rel(traces)
-    rows = inductive_tree({"edges": rel["follows"], "starts": rel["starts"], "ends": rel["ends"],
-                           "activities": rel["activities"]})
+    return inductive_tree({"edges": rel["follows"], "starts": rel["starts"], "ends": rel["ends"], "activities": rel["activities"]}, project)
+
+
+def _fits(rows, trace):
+    """Whether the tree can produce the trace: for each node, the ways to split what is left."""
+    below = {r[0]: [c for c in rows if c[1] == r[0]] for r in rows}
+
+    @cache
+    def run(node, t):
+        children, kind = below[node], rows[node][2]
+        if kind == "tau":
+            return not t
+        if kind == "activity":
+            return t == rows[node][3]
+        if kind == "xor":
+            return any(run(c[0], t) for c in children)
+        if kind == "seq":
+            ends = {0}
+            for c in children:
+                ends = {j for i in ends for j in range(i, len(t) + 1) if run(c[0], t[i:j])}
+            return len(t) in ends
+        if kind == "and":
+            return all(run(c[0], "".join(x for x in t if x in names(c[0]))) for c in children)
+        done, new = set(), {j for j in range(len(t) + 1) if run(children[0][0], t[:j])}
+        while new - done:
+            done |= new
+            redone = {k for j in done for k in range(j, len(t) + 1) for c in children[1:] if run(c[0], t[j:k])}
+            new = {k for j in redone for k in range(j, len(t) + 1) if run(children[0][0], t[j:k])}
+        return len(t) in done
+
+    def names(node):
+        return {rows[node][3]} if rows[node][2] == "activity" else set().union(*(names(c[0]) for c in below[node]))
+
+    return run(0, "".join(trace))
+
+
+@pytest.mark.parametrize("log", [["cba"], ["a", "aba"], ["abc", "ac"], ["zxyw", "zyxw", "zw"], ["cab", "cabdab"], ["abab", "ab"], ["ba", "c"],
+                                 ["dcba", "dbca", "da", "dcbxcba"], ["sabt", "sbat", "st", "sat"]])
+def test_every_trace_fits_the_tree(log):
+    rows = _tree([list(t) for t in log])
+    assert all(_fits(rows, t) for t in log), rows
+    assert sorted(r[3] for r in rows if r[2] == "activity") == sorted(set("".join(log)))
+
+
+def test_tree_keeps_order_loops_and_skips():
+    assert [r[3] for r in _tree([list("cba")]) if r[2] == "activity"] == list("cba")
+    assert [r[2:] for r in _tree([list("a"), list("aba")])] == [("loop", None), ("activity", "a"), ("activity", "b")]
+    rows = _tree([list("abc"), list("ac")])
+    assert not _fits(rows, "acb") and not _fits(rows, "ab") and [r[2] for r in rows] == ["seq", "activity", "xor", "tau", "activity", "activity"]
+
+
+def test_inductive_tree_shapes():
+    rows = _tree([list("abcd"), list("acbd"), list("aed")])
     ops = [r[2] for r in rows]
     assert ops[0] == "seq" and "and" in ops and "xor" in ops
     assert sorted(r[3] for r in rows if r[2] == "activity") == list("abcde")
