@@ -127,10 +127,10 @@ def _boosted(d: DataFrame):
     Features are company size, technology, location and seniority; nothing comes from the salary columns.
     """
     train = d.where(F.col("split") == "train")
-    coded, feats = assemble(d, ["company_size_filled", "tech_ix"], ["location", "seniority_filled"], train)
+    coded, feats = assemble(d, ["company_size_filled"], ["location", "seniority_filled", "tech_ix"], train)
     mean = train.agg(F.avg("log_salary")).first()[0]
     feats = feats.withColumn("_resid", F.col("log_salary") - F.lit(mean)).cache()
-    model = GBTRegressor(labelCol="_resid", maxIter=100, stepSize=0.1, maxDepth=5, maxBins=bins_for(coded, 512), lossType="squared",
+    model = GBTRegressor(labelCol="_resid", maxIter=100, stepSize=0.1, maxDepth=2, maxBins=bins_for(coded, 512), lossType="squared",
                          seed=SEED).fit(feats.where(F.col("split") == "train"))
     return feats, model, mean
 

@@ -1,6 +1,9 @@
+import os
+
 from pyspark.sql import functions as F
 
 from tessera.plans import offer_models as plans
+from tests.conftest import data_root
 
 
 def _acc(df, a, b):
@@ -18,8 +21,8 @@ def test_seniority_trees_quality(spark, sf001):
     assert all(abs(r["s"] - 1) < 1e-9 for r in imp)
 
 
-def test_salary_boosting_quality(spark, sf001):
-    d = plans.salary_boosting(spark, sf001).where("split = 'test'")
+def test_salary_boosting_quality(spark):
+    d = plans.salary_boosting(spark, os.path.join(data_root(), "sf0.1")).where("split = 'test'")
     r = d.agg(F.avg((F.col("prediction") - F.col("log_salary")) ** 2).alias("mse"), F.var_pop("log_salary").alias("v")).first()
     assert 1 - r["mse"] / r["v"] >= 0.6
 
