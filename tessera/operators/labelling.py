@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import contains_ci, is_upper_token, ws_tokens
+from tessera.session import cut_lineage
 
 SPAM, HAM, ABSTAIN = 1, 0, -1
 RULES = ["keyword", "link", "money", "caps", "short", "emoticon"]
@@ -137,3 +138,40 @@ def dawid_skene(voted: DataFrame, votes: str = "votes", tolerance: float = 1e-9)
         moved, q = np.abs(new - q).max(), new
     table = spark.createDataFrame([(list(map(int, v)), float(p)) for v, p in zip(V, q)], f"{votes} array<int>, p_spam double")
     return voted.join(F.broadcast(table), votes)
+
+
+def bayes_fold_accuracy(items: DataFrame, values: DataFrame, ident: str) -> DataFrame:
+    """Cross-validated accuracy of multinomial naive Bayes (add-one smoothing) for several feature sets at once.
+
+    ``items`` has id, gold (1 or 0) and fold; ``values`` has features (name of the set), id,
+    feature and value > 0.  The model of a fold is all counts less those of the fold, so counts are
+    taken once, not once per fold.  Returns features, size, mean_accuracy and std_accuracy.
+    """
+    rows = cut_lineage(values.join(items, ident))
+    per = rows.groupBy("features", "feature", "fold").agg(
+        F.sum(F.when(F.col("gold") == 1, F.col("value")).otherwise(0.0)).alias("s"), F.sum(F.when(F.col("gold") == 0, F.col("value")).otherwise(0.0)).alias("h"))
+    same = Window.partitionBy("features", "feature")  # at most one row per fold
+    per = cut_lineage(per.select("*", (F.sum("s").over(same) - F.col("s")).alias("s_left"), (F.sum("h").over(same) - F.col("h")).alias("h_left"),
+                                 (F.min("fold").over(same) == F.col("fold")).alias("first")))
+    every = Window.partitionBy("features")
+    sums = per.groupBy("features", "fold").agg(F.sum("s").alias("s"), F.sum("h").alias("h"), F.count_if("first").alias("new"),
+                                               F.count_if(F.col("s_left") + F.col("h_left") == 0).alias("only_here"))
+    totals = sums.select("features", "fold", (F.sum("s").over(every) - F.col("s")).alias("s_all"), (F.sum("h").over(every) - F.col("h")).alias("h_all"),
+                         F.sum("new").over(every).alias("size"), (F.sum("new").over(every) - F.col("only_here")).alias("v"))
+    chance = lambda side: F.log((F.col(f"{side}_left") + 1) / (F.col(f"{side}_all") + F.col("v")))
+    model = per.where("s_left + h_left > 0").join(totals, ["features", "fold"]).select(
+        "features", "fold", "feature", (chance("s") - chance("h")).alias("weight"))
+    scores = rows.join(model, ["features", "fold", "feature"]).select("features", ident, "fold", "gold", (F.col("value") * F.col("weight")).alias("score"))
+    sizes = totals.groupBy("features").agg(F.max("size").alias("size"))
+    # Items without a known feature are judged by the class shares alone.
+    bare = items.crossJoin(F.broadcast(sizes.select("features"))).select("features", ident, "fold", "gold", F.lit(0.0).alias("score"))
+    shares = items.groupBy("fold").agg(F.count_if(F.col("gold") == 1).alias("s"), F.count_if(F.col("gold") == 0).alias("h"))
+    whole = Window.partitionBy()  # one row per fold
+    shares = shares.select("fold", (F.sum("s").over(whole) - F.col("s")).alias("s"), (F.sum("h").over(whole) - F.col("h")).alias("h"))
+    prior = F.when(F.col("s") == 0, float("-inf")).when(F.col("h") == 0, float("inf")).otherwise(F.log(F.col("s") / F.col("h")))
+    judged = (scores.unionByName(bare).groupBy("features", ident, "fold", "gold").agg(F.sum("score").alias("score"))
+              .join(F.broadcast(shares.select("fold", prior.alias("prior"))), "fold")
+              .withColumn("right", ((F.col("score") + F.col("prior") > 1e-9).cast("int") == F.col("gold")).cast("double")))
+    folds = judged.groupBy("features", "fold").agg(F.avg("right").alias("accuracy"))
+    return folds.groupBy("features").agg(F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy")).join(
+        sizes, "features").select("features", "size", "mean_accuracy", "std_accuracy")

@@ -9,6 +9,8 @@ from tessera.functions.text import contains_ci, starts_with_ci, strip_ws, with_m
 from tessera.operators import labelling, text
 from tessera.sources.tables import read_table
 
+#: Numbers of buckets for which hashed features are compared with words.
+BUCKETS = [3, 10, 20, 40, 60, 100, 300, 500, 1000, 3000, 10000, 30000, 100000]
 TERMS = ["check out", "subscribe", "free gift card", "my channel"]
 
 
@@ -255,3 +257,16 @@ def bag_of_clusters(spark, data_dir):
     clusters = read_table(spark, data_dir, "word_clusters").select(F.col("word").alias("token"), "cluster")
     return (tokenize_messages(spark, data_dir).join(clusters, "token", "left")
             .groupBy("msg_id", F.coalesce("cluster", F.lit("UNK")).alias("cluster")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def text_feature_comparison(spark, data_dir):
+    """Accuracy of a spam classifier on words, on word clusters and on words hashed into few or many buckets."""
+    items = _messages(spark, data_dir).select("msg_id", labelling.gold_label(F.col("label")).alias("gold"), F.pmod("msg_id", F.lit(10)).alias("fold")).where(
+        "gold is not null and fold is not null")
+    counts = tokenize_messages(spark, data_dir).groupBy("msg_id", "token").agg(F.count(F.lit(1)).alias("n"))
+    hashed = text.hashed_features(counts, "msg_id", BUCKETS)
+    value = F.col("n").cast("double").alias("value")
+    values = (counts.select(F.lit("tokens").alias("features"), "msg_id", F.col("token").alias("feature"), value)
+              .unionByName(bag_of_clusters(spark, data_dir).select(F.lit("clusters").alias("features"), "msg_id", F.col("cluster").alias("feature"), value))
+              .unionByName(hashed.select(F.concat(F.lit("hash_"), "buckets").alias("features"), "msg_id", F.col("bucket").cast("string").alias("feature"), "value")))
+    return labelling.bayes_fold_accuracy(items, values, "msg_id")
