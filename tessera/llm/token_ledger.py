@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.token_files import MEMORY, WordEncoder
 from tessera.llm.workspace import documents
 from tessera.session import cut_lineage, scratch_path
 
 GROUPS = ["source", "lang", "tokenizer"]
-_MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Tokenizer files in TOKENIZER_DIR whose ids are counted.
+TOKENIZERS = ("word_bpe_49k", "byte_bpe_50k")
+#: White space and the word after it.  Unlike Python, tokenizers do not take the separators 1C to 1F for white space.
+_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 class TokenLedger:
@@ -49,39 +55,115 @@ class TokenLedger:
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 or tokens <> 0"))
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """doc_id, source, lang, words, words in lines that the text has not had before, and pieces (words and ASCII marks)."""
-    rows = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+class WordCounter:
+    """Ids per text of a tokenizer that treats white-space separated words one by one."""
+
+    def __init__(self, path: str):
+        self.encoder = WordEncoder.of(path)
+        self.width = np.dtype(self.encoder.kind).itemsize
+
+    def count(self, text: str) -> int:
+        return len(self.encoder.encode([text])[0]) // self.width - 1  # without the end id
+
+
+class PieceCounter:
+    """Ids per text of a byte-level tokenizer that keeps white space.
+
+    No token of such a tokenizer goes on from a word into the white space after it, so a text
+    has as many ids as its pieces, each a word with the white space before it.  Pieces are
+    counted once and remembered, and the memory is emptied when full.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_file(path)
+        self.merges, self.known = self.model.model, {}
+        self.marks = dict(zip(",.", self._counts([",", "."])))
+
+    def _counts(self, pieces: list[str]) -> list[int]:
+        return [len(e.ids) for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Count new pieces.  A space and ASCII letters are one run for the merge model, which writes the space as \u0120."""
+        rest = []
+        for piece in pieces:
+            stem = piece[:-1] if piece[-1] in ",." else piece
+            if stem[:1] != " " or not stem[1:].isalpha() or not stem.isascii():
+                rest.append(piece)
+                continue
+            n = self.known.get(stem)
+            if n is None:
+                n = self.known[stem] = len(self.merges.tokenize("\u0120" + stem[1:]))
+            self.known[piece] = n + self.marks[piece[-1]] if piece[-1] in ",." else n
+        self.known.update(zip(rest, self._counts(rest)))
+
+    def count(self, text: str) -> int:
+        pieces = _PIECE.findall(text)
+        try:
+            return sum([self.known[p] for p in pieces])
+        except KeyError:
+            if len(self.known) > MEMORY:
+                self.known.clear()
+            self._learn([p for p in set(pieces) if p not in self.known])
+            return sum([self.known[p] for p in pieces])
+
+
+_COUNTERS = {"word_bpe_49k": WordCounter, "byte_bpe_50k": PieceCounter}
+_ready: dict[str, WordCounter | PieceCounter] = {}
+
+
+def counter(folder: str, tokenizer: str) -> WordCounter | PieceCounter:
+    """The counter of this worker process for a tokenizer file."""
+    path = os.path.join(folder, f"{tokenizer}.json")
+    if path not in _ready:
+        _ready[path] = _COUNTERS[tokenizer](path)
+    return _ready[path]
+
+
+def text_counts(docs: DataFrame, folder: str | None = None, tokenizers: Sequence[str] = TOKENIZERS) -> DataFrame:
+    """doc_id, source, lang and, for each tokenizer, its number of ids for the whole text and (``fresh_``) for the text
+    without the lines that it has had before.  ``folder`` holds the tokenizer files and defaults to TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    rows = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    names = [f"{kind}{t}" for t in tokenizers for kind in ("", "fresh_")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = [counter(folder, t) for t in tokenizers]
         for batch in batches:
-            words, fresh, pieces = [], [], []
+            found = []
             for text in batch.column(3):
                 text = text.as_py()
-                words.append(len(text.split()))
-                fresh.append(sum(len(line.split()) for line in dict.fromkeys(text.split(b"\n"))))
-                pieces.append(words[-1] + len(text) - len(text.translate(None, _MARKS)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in (words, fresh, pieces))],
-                                             names=["doc_id", "source", "lang", "words", "fresh", "pieces"])
+                lines = text.split("\n")
+                fresh = dict.fromkeys(lines)
+                whole = [c.count(text) for c in counters]
+                left = whole if len(fresh) == len(lines) else [c.count("\n".join(fresh)) for c in counters]
+                found.append([n for pair in zip(whole, left) for n in pair])
+            columns = list(zip(*found)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in columns)],
+                                             names=["doc_id", "source", "lang", *names])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:3]]
-    return rows.mapInArrow(run, ", ".join([*kinds, "words long", "fresh long", "pieces long"]))
+    return rows.mapInArrow(run, ", ".join([*kinds, *(f"{n} long" for n in names)]))
 
 
 def corpus_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals after four batches: all documents come in, a second tokenizer version counts them, documents labelled
+    """Totals after four batches: all documents come in, a second tokenizer counts them, documents labelled
     toxic are taken down, and counts are revised where lines repeat."""
     counts = cut_lineage(text_counts(documents(spark, data_dir)))
     toxic = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic = 1").select("doc_id").distinct()
     ledger = TokenLedger(spark, scratch_path(spark, "ledger"))
 
-    def change(rows: DataFrame, kind: str, tokenizer: str, count: str, old: str | None = None) -> DataFrame:
-        return rows.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), F.lit(kind).alias("change"), F.col(count).alias("n_tokens"),
-                           (F.col(old) if old else F.lit(0).cast("long")).alias("old_n_tokens"))
+    def change(rows: DataFrame, kind: str, tokenizer: str, count: str | None = None) -> DataFrame:
+        return rows.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), F.lit(kind).alias("change"),
+                           F.col(count or tokenizer).alias("n_tokens"), F.col(tokenizer).alias("old_n_tokens"))
 
-    ledger.commit("load", change(counts, "insert", "words", "words"))
-    ledger.commit("second tokenizer", change(counts, "insert", "pieces", "pieces"))
+    first, second = TOKENIZERS
+    ledger.commit("load", change(counts, "insert", first))
+    ledger.commit("second tokenizer", change(counts, "insert", second))
     gone, left = counts.join(toxic, "doc_id", "left_semi"), counts.join(toxic, "doc_id", "left_anti")
-    ledger.commit("takedown", change(gone, "delete", "words", "words").unionByName(change(gone, "delete", "pieces", "pieces")))
-    ledger.commit("repeated lines", change(left.where("fresh <> words"), "revise", "words", "fresh", "words"))
+    ledger.commit("takedown", change(gone, "delete", first).unionByName(change(gone, "delete", second)))
+    ledger.commit("repeated lines", change(left, "revise", first, f"fresh_{first}").unionByName(change(left, "revise", second, f"fresh_{second}"))
+                  .where("n_tokens <> old_n_tokens"))
     return ledger.totals()
