@@ -31,7 +31,7 @@ TEMPLATES = [
 ]
 #: Too common to tell one licence from another.
 COMMON = {"a", "and", "any", "are", "as", "by", "for", "in", "is", "it", "of", "or", "the", "that", "this", "to", "use", "with"}
-#: How many of its rarest licence words are looked up for each file.
+#: How many of the rarest words that a file shares with a notice are looked up for that notice.
 RAREST = 8
 #: Least share of a template's word weight that must stand at matching positions.
 LEAST = 0.6
@@ -63,10 +63,11 @@ def _strings(values) -> Column:
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_words, n_base, first_word, last_word, base_labels, labels and score of every document.
 
-    ``base_labels`` come from phrases, ``labels`` also from notice texts: the rarest licence words
-    of a file (by the number of files that have them) are looked up in the postings of the
-    notices, postings that agree on the relative position are counted together, and the
-    mandatory phrase of the notice must be in the file.  ``score`` is the greatest share of a
+    ``base_labels`` come from phrases, ``labels`` also from notice texts: for every notice whose
+    mandatory phrase is in the file, the rarest words that both have (by the number of files that
+    have them) are looked up in the postings of the notice, and postings that agree on the
+    relative position are counted together.  Each notice has rare words of its own, so a file
+    gets the labels of all its notices.  ``score`` is the greatest share of a
     notice found so.  Null and empty texts have no words, no labels and score 0; repeated rows
     must have ids of their own; extra columns are ignored; an empty table gives an empty result.
     """
@@ -88,28 +89,26 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rarity = F.broadcast(space.save(rarity, "rarity"))  # at most one row per word of the notices
 
     marked = files.where(F.size("hits") > 0)
-    rarest = (marked.select("doc_id", F.explode("own").alias("word")).join(rarity, "word")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("idf", "word")), asc=False).alias("r"))
-              .select("doc_id", F.slice("r.word", 1, RAREST).alias("rarest")))
     entries = [F.struct(F.lit(k).alias("notice"), F.lit(label).alias("label"), F.lit(key).alias("key"), F.lit(w).alias("word"), F.lit(at).alias("place"))
                for k, (label, key, text) in enumerate(TEMPLATES) for at, w in enumerate(text.split()) if w not in COMMON]
-    notices = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    postings = notices.join(rarity, "word", "left").na.fill(0.1, ["idf"])
-    looked_up = (marked.join(rarest, "doc_id").select("doc_id", F.explode(F.filter("hits", lambda x: F.array_contains("rarest", x["word"]))).alias("h"), "rarest")
-                 .select("doc_id", "h.at", F.col("h.word").alias("word")))
-    aligned = looked_up.join(F.broadcast(postings), "word").groupBy("doc_id", "notice", (F.col("at") - F.col("place")).alias("shift")).agg(
-        F.sum("idf").alias("found")).groupBy("doc_id", "notice").agg(F.max("found").alias("found"))
-    # The share is of the words that were looked up, so that a long notice can be found by its rarest words.
-    weight = (rarest.select("doc_id", F.explode("rarest").alias("word")).join(F.broadcast(postings), "word")
-              .groupBy("doc_id", "notice").agg(F.sum("idf").alias("rare")))
-    whole = F.broadcast(postings.groupBy("notice").agg(F.sum("idf").alias("weight"), F.first("label").alias("label"), F.first("key").alias("key")))
+    postings = docs.sparkSession.range(1).select(F.inline(F.array(*entries))).join(rarity, "word", "left").na.fill(0.1, ["idf"])
+    notices = postings.groupBy("notice", "label", "key").agg(
+        F.sum("idf").alias("weight"), F.sort_array(F.collect_list(F.struct("idf", "word")), asc=False).alias("own_postings"))
     keys = sorted({key for _, key, _ in TEMPLATES})
-    present = marked.select("doc_id", F.filter(F.array(*[F.when(F.size(_places(F.col("hits"), k)) > 0, k) for k in keys]),
-                                               lambda x: x.isNotNull()).alias("keys"))
-    share = F.least(F.lit(1.0), F.col("found") / F.greatest("rare", F.col("weight") * 0.5))
-    verified = (aligned.join(weight, ["doc_id", "notice"]).join(whole, "notice").join(present, "doc_id")
-                .where(F.array_contains("keys", F.col("key"))).withColumn("share", share).where(F.col("share") >= LEAST)
-                .groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("score")))
+    present = marked.select("doc_id", "own", "hits", F.explode(F.filter(F.array(*[F.when(F.size(_places(F.col("hits"), k)) > 0, k) for k in keys]),
+                                                                        lambda x: x.isNotNull())).alias("key"))
+    shared = F.filter("own_postings", lambda x: F.array_contains("own", x["word"]))
+    sought = (present.join(F.broadcast(notices), "key").withColumn("shared", shared)
+              .withColumn("rarest", F.slice(F.array_distinct("shared.word"), 1, RAREST)))
+    # The share is of the words that were looked up, so that a long notice can be found by its rarest words.
+    rare = F.aggregate(F.filter("shared", lambda x: F.array_contains("rarest", x["word"])), F.lit(0.0), lambda total, x: total + x["idf"])
+    looked_up = sought.select("doc_id", "notice", "label", F.greatest(rare, F.col("weight") * 0.5).alias("most"),
+                              F.explode(F.filter("hits", lambda x: F.array_contains("rarest", x["word"]))).alias("h")).select(
+        "doc_id", "notice", "label", "most", "h.at", "h.word")
+    aligned = looked_up.join(F.broadcast(postings.select("notice", "word", "place", "idf")), ["notice", "word"]).groupBy(
+        "doc_id", "notice", "label", (F.col("at") - F.col("place")).alias("shift")).agg((F.sum("idf") / F.first("most")).alias("share"))
+    verified = (aligned.where(F.col("share") >= LEAST).groupBy("doc_id")
+                .agg(F.collect_set("label").alias("more"), F.least(F.lit(1.0), F.max("share")).alias("score")))
 
     starts = {p: _places(F.col("hits"), p) for p in PHRASES}
     based = marked.select("doc_id", F.concat(*starts.values()).alias("starts"),

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 from tessera.llm.licences import PHRASES, TEMPLATES, scan_licences
 from tests.llm.rows import odd_texts, prose, table
 
@@ -16,3 +18,11 @@ def test_phrases_and_notices(spark):
     assert [rows[n + k].labels for k in (3, 4, 5)] == ["bsd", "cc-by-nc", ""]
     assert all(0 <= r.score <= 1 for r in rows.values()) and rows[n + 3].score > 0.6
     assert scan_licences(table(spark, texts).limit(0)).count() == 0 and len(PHRASES) == 3
+
+
+def test_every_notice_of_a_file_is_found(spark):
+    pairs = list(combinations(TEMPLATES, 2))
+    scattered = " stone ".join(sorted({w for _, _, text in TEMPLATES for w in text.split()}))
+    texts = [f"{prose(k, 20)} {a[2]}. {prose(k + 1, 20)} {b[2]}. {scattered}" for k, (a, b) in enumerate(pairs)] + [prose(k, 30) for k in range(100)]
+    rows = {r.doc_id: r.labels.split(",") for r in scan_licences(table(spark, texts)).collect()}
+    assert [(a[0], b[0]) for k, (a, b) in enumerate(pairs) if not {a[0], b[0]} <= set(rows[k])] == []
