@@ -103,15 +103,15 @@ def _alike(token: str) -> str:
 def personal_spans(text: str, model: ChainModel, base: list[Span], agreement: float = AGREEMENT) -> list[Span]:
     """Spans that the random field adds, apart from the known forms.
 
-    Every run of tokens is a chain, and each token is also tied to the next alike one in the
-    document, so a number marked in one place is marked in the others.  Tokens of known forms
-    are fixed as personal and pass that on.
+    Every run of tokens is a chain, and alike tokens of the document are all tied to one of
+    them, so a number marked in one place is marked in the others, however many there are.
+    Tokens of known forms are fixed as personal; where alike tokens have one, they are tied to it.
     """
     runs = list(chains(text, _CANDIDATE, _plain))
     if not runs:
         return []
     known = [(s, e) for s, _, e in base]
-    scores, edges, potentials, places, at = [], [], [], {}, 0
+    scores, edges, potentials, places, fixed, at = [], [], [], {}, {}, 0
     agree = np.full((LABELS, LABELS), 0.0)
     agree[OUTSIDE, OUTSIDE] = agree[BEGIN:, BEGIN:] = agreement
     for tokens, a, b in runs:
@@ -120,6 +120,7 @@ def personal_spans(text: str, model: ChainModel, base: list[Span], agreement: fl
             if label != OUTSIDE:
                 own[k] = -1e3
                 own[k, label] = 0.0
+                fixed.setdefault(_alike(tokens[a + k][2]), at + k)
         scores.append(own)
         for k in range(a, b):
             here = at + k - a
@@ -128,11 +129,12 @@ def personal_spans(text: str, model: ChainModel, base: list[Span], agreement: fl
                 potentials.append(model.moves)
             key = _alike(tokens[k][2])
             if len(key) >= 4:
-                if key in places:
-                    edges.append((places[key], here))
-                    potentials.append(agree)
-                places[key] = here
+                places.setdefault(key, []).append(here)
         at += b - a
+    for key, alike in places.items():
+        centre = fixed.get(key, alike[0])
+        edges += [(centre, here) for here in alike if here != centre]
+        potentials += [agree] * (len(alike) - 1)
     chances = pass_messages(np.concatenate(scores), np.array(edges, np.int64).reshape(-1, 2), np.array(potentials).reshape(-1, LABELS, LABELS))
     out, at = [], 0
     for tokens, a, b in runs:

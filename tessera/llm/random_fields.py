@@ -98,27 +98,32 @@ class ChainModel:
         return path[::-1]
 
 
-def pass_messages(scores: np.ndarray, edges: np.ndarray, potentials: np.ndarray, damping: float = 0.3, tolerance: float = 1e-4,
-                  rounds: int = 200) -> np.ndarray:
+def pass_messages(scores: np.ndarray, edges: np.ndarray, potentials: np.ndarray, damping: float = 0.3, tolerance: float = 1e-4) -> np.ndarray:
     """Label probabilities on a graph with loops, by damped sum-product messages.
 
     ``edges`` are pairs of rows of ``scores``; ``potentials[e]`` scores the labels of both ends.
     Messages go round until none changes by ``tolerance``; on a tree that gives exact marginals.
+    Where they still swing after they had time to cross the whole graph, damping rises until
+    they rest.
     """
     m = len(edges)
     source, target = np.concatenate((edges[:, 0], edges[:, 1])), np.concatenate((edges[:, 1], edges[:, 0]))
     table = np.concatenate((potentials, potentials.transpose(0, 2, 1)))
     reverse = np.concatenate((np.arange(m, 2 * m), np.arange(m)))
     sent = np.zeros((2 * m, scores.shape[1]))
-    for _ in range(rounds if m else 0):
+    patience = 200 + 4 * len(scores)
+    while m:
         belief = scores.copy()
         np.add.at(belief, target, sent)
         new = np.logaddexp.reduce((belief[source] - sent[reverse])[:, :, None] + table, axis=1)
         new -= np.logaddexp.reduce(new, axis=1)[:, None]
-        change = np.abs(new - sent).max()
+        change = (1 - damping) * np.abs(new - sent).max()
         sent = damping * sent + (1 - damping) * new
-        if change < tolerance:
+        if change < tolerance * 0.7:
             break
+        patience -= 1
+        if patience <= 0:
+            damping, patience = (1 + damping) / 2, 100
     belief = scores.copy()
     np.add.at(belief, target, sent)
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1)[:, None])
