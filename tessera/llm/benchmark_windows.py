@@ -106,7 +106,10 @@ class Items:
         return both / (self.totals[item] + sum(self.weight.get(x, self.rare) * n for x, n in other.items()) - both)
 
     def passages(self, text: str, least: float) -> list[tuple[int, int, int, float]]:
-        """Best window (item, first word, shingles, similarity) of each item that the text holds."""
+        """Best window (item, first word, shingles, similarity) of each item that the text holds.
+
+        A text shorter than an item is one window.
+        """
         shingles = shingle_hashes(text, self.shingle)
         maybe = np.flatnonzero(self.filter[(shingles >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
         hits = maybe[self.known[np.searchsorted(self.known[:-1], shingles[maybe])] == shingles[maybe]] if len(maybe) else maybe
@@ -124,10 +127,9 @@ class Items:
                     continue
                 a, b = max(0, hits[group[0] + few - 1] - size + 1), min(len(shingles), hits[group[-1]] + size)
                 part = shingles[a:b]
-                if len(part) < size:
-                    continue
+                width = min(size, len(part))  # less only where the whole text is shorter than the item
                 own, near = self.blocks(size)
-                fps = simhashes(part, self.weights(part), size)
+                fps = simhashes(part, self.weights(part), width)
                 values = fps.view(np.uint8).reshape(len(fps), BLOCKS)
                 found = np.zeros((len(fps), len(own)), bool)
                 for k in range(BLOCKS):
@@ -135,9 +137,9 @@ class Items:
                 at, which = np.nonzero(found)
                 close = np.bitwise_count(fps[at] ^ self.fps[own[which]]) <= self.radius
                 for start, item in zip(at[close].tolist(), own[which[close]].tolist()):
-                    s = self.similarity(item, part[start:start + size])
+                    s = self.similarity(item, part[start:start + width])
                     if s >= least and s > best.get(item, (0.0,))[0]:
-                        best[item] = (s, a + start, size)
+                        best[item] = (s, a + start, width)
         return [(item, start, size, s) for item, (s, start, size) in sorted(best.items())]
 
 
@@ -145,8 +147,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_text: str = "text", shingle: int = SHINGLE, least: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """doc_id, item_id, first_word, n_words and similarity of every benchmark passage in the documents.
 
-    A passage is a window with as many words as the item and a weighted shingle similarity of at
-    least ``least``; the best window counts.  Documents without passages have no row.  Null and
+    A passage is a window with as many words as the item, or the whole text where that is shorter,
+    and a weighted shingle similarity of at least ``least``; the best window counts.  Documents without passages have no row.  Null and
     empty texts hold nothing, null and empty items match nothing, items of equal text are all
     reported, and extra columns are ignored.  The benchmark is read in passes of
     ``ITEMS_PER_PASS`` items, so what a task holds does not grow with it.

@@ -17,3 +17,13 @@ def test_passages_are_found_and_clean_documents_left(spark):
     left = drop_contaminated(table(spark, texts), benchmark)
     assert left.count() == len(texts) - 3
     assert find_items(table(spark, texts), benchmark.limit(0)).count() == find_items(table(spark, texts).limit(0), benchmark).count() == 0
+
+
+def test_a_text_shorter_than_the_item_is_compared_whole(spark):
+    items = [(k, prose(300 + k, 50, marks=False)) for k in range(8)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = table(spark, [" ".join(text.split()[:45]) for _, text in items] + [" ".join(items[0][1].split()[:25])])
+    got = find_items(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words) for r in got) == [(k, k, 0, 45) for k in range(8)]
+    assert all(0.8 <= r.similarity < 1 for r in got)
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).collect()] == [8]
