@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 
+#: Bytes of text that a task handles at once, so that memory does not grow with the rows of a batch.
+SLICE_BYTES = 4 << 20
+
 
 class Workspace:
     """A new folder of one run.  Saved tables cut lineage and survive lost executors."""
@@ -42,3 +50,13 @@ def as_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 def as_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only id and text (null text: empty)."""
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def slices(batch: pa.RecordBatch, column: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` bytes in the given column, each of one row at least."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield batch.slice(start, end - start)
+        start = end
