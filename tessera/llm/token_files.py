@@ -9,18 +9,19 @@ half file and any store that Spark reaches will do.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.workspace import Workspace, as_text, documents
+from tessera.llm.workspace import Workspace, as_text, documents, slices
 
 END_ID = 2
 #: log2 of the frequency total; each id that occurs gets at least one part.
@@ -30,8 +31,8 @@ BLOCK_IDS = 1 << 20
 MAX_LANES = 2048
 #: Steps between two checkpoints of a block.
 STEPS = 256
-#: Distinct words whose ids a worker remembers.
-MEMORY = 700_000
+#: Bytes of text whose different words are encoded together.
+GROUP_BYTES = 8 << 20
 _LOW = np.uint64(1 << 31)
 _HALF = np.uint64(32)
 _SCALE = np.uint64(SCALE)
@@ -42,42 +43,31 @@ def id_kind(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-class ByteNames(dict):
-    """The characters by which a byte-level tokenizer writes the bytes of each character."""
-
-    def __init__(self, splitter):
-        super().__init__()
-        self.splitter = splitter
-
-    def __missing__(self, code: int) -> str:
-        self[code] = self.splitter.pre_tokenize_str(chr(code))[0][0]
-        return self[code]
-
-
 class WordEncoder:
     """Ids of whole texts from a tokenizer that treats white-space separated words one by one.
 
-    Words are encoded once and remembered, and the memory is emptied when full.  Texts with
-    characters on which Python and the tokenizer disagree about white space go to the
-    tokenizer whole.
+    The different words of a group of texts are encoded once, and numpy spells the texts out.
+    Where the tokenizer marks word ends by a suffix and numbers its merges in order, a merge table
+    by rank gives the same ids for words of Latin letters, digits and ASCII marks, all in one call:
+    there the suffix is a byte of its own.  Other words go to the tokenizer.
     """
 
     _ready: dict[str, "WordEncoder"] = {}
+    SUFFIX, END, BETWEEN = "</w>", "\x00", "\x01"
+    #: Words that no normalization but lower case changes.
+    PLAIN = "^[!-;=-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
+    #: Plain words of one piece, or of two with a mark at the end.
+    SIMPLE = "^[^!-`{-~]+[,.]?$"
+    LONGEST = 200
 
     def __init__(self, path: str, end_id: int = END_ID):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
         self.kind = id_kind(self.model.get_vocab_size())
         self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
-        self.merges, self.byte_names = self.model.model, ByteNames(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False))
-        self.marks = dict(zip(",.", self._ids([",", "."])))
-        trial = ["token", "encoder", "\u00e9l\u00e8ve"]
-        #: Whether the short way for plain words holds for this tokenizer.
-        self.plain = [self._plain_ids(w) for w in trial] == self._ids(trial) == self._ids([w.upper() for w in trial]) and all(
-            self._ids([trial[0] + m])[0] == self._ids(trial[:1])[0] + ids for m, ids in self.marks.items())
+        self.table, self.pieces = self._merge_table()
 
     @classmethod
     def of(cls, path: str, end_id: int = END_ID) -> "WordEncoder":
@@ -87,46 +77,75 @@ class WordEncoder:
             cls._ready[key] = cls(path, end_id)
         return cls._ready[key]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _plain_ids(self, word: str) -> bytes:
-        """Ids of one lower-case word of letters, from the merge model alone: such a word passes the steps before it unchanged."""
-        if not word.isascii():
-            word = word.translate(self.byte_names)
-        return np.array([t.id for t in self.merges.tokenize(word)], self.kind).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words.  Words of letters differ only in case and in a comma or full stop at the end."""
-        rest = []
-        for word in words:
-            stem = (word[:-1] if word[-1] in ",." else word).lower() if self.plain else ""
-            if not stem.isalpha() or "\u03a3" in word or not is_normalized("NFC", stem):
-                rest.append(word)
-                continue
-            ids = self.known.get(stem)
-            if ids is None:
-                ids = self.known[stem] = self._plain_ids(stem)
-            self.known[word] = ids + self.marks[word[-1]] if word[-1] in ",." else ids
-        self.known.update(zip(rest, self._ids(rest)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _merge_table(self):
+        """The merge table by rank and the pattern of pieces, or neither where this tokenizer works otherwise."""
+        import tiktoken
+        from tokenizers import pre_tokenizers
+
+        made = json.loads(self.model.to_str())
+        steps = [s.get("type") for s in (made.get("normalizer") or {}).get("normalizers", [])]
+        split = [s["pattern"]["Regex"] for s in (made.get("pre_tokenizer") or {}).get("pretokenizers", []) if s["type"] == "Split" and s["invert"]]
+        model = made["model"]
+        vocabulary, merges = model.get("vocab"), ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+        first = len(vocabulary) - len(merges)
+        if (steps != ["NFC", "Replace", "Lowercase"] or len(split) != 1 or model.get("end_of_word_suffix") != self.SUFFIX
+                or any(vocabulary[m] != first + k for k, m in enumerate(merges))):
+            return None, None
+        # One character for each first byte that text can have, and with them all other bytes.
+        letters = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x10000, 0x800), *range(0x10000, 0x110000, 0x10000)]))
+        names = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(letters)[0][0]
+        byte, ranks = dict(zip(names, letters.encode())), {}
+        for token, rank in vocabulary.items():
+            stem = token.removesuffix(self.SUFFIX) or token
+            if all(c in byte for c in stem):
+                ranks[bytes(byte[c] for c in stem) + (b"" if stem == token else self.END.encode())] = rank
+        table = tiktoken.Encoding("words", pat_str="[^\\x00\\x01]+\\x00|\\x01", mergeable_ranks=ranks, special_tokens={})
+        return table, f"({split[0]})"
+
+    def _marked(self, words: pa.StringArray) -> str:
+        """The words as one text, with a mark behind each piece and one between words."""
+        simple = pc.match_substring_regex(words, self.SIMPLE)
+        marked = words.filter(simple)
+        for mark in ",.":
+            marked = pc.replace_substring(marked, mark, self.END + mark)
+        marked = pc.binary_join_element_wise(marked, "", self.END)
+        other = pc.replace_substring_regex(words.filter(pc.invert(simple)), self.pieces, "\\1" + self.END)
+        all_marked = pc.replace_with_mask(pc.replace_with_mask(words, simple, marked), pc.invert(simple), other)
+        return self.BETWEEN.join(all_marked.to_numpy(zero_copy_only=False)) + self.BETWEEN
+
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each word has."""
+        short = np.zeros(len(words), bool)
+        if self.table:
+            short = pc.and_(pc.match_substring_regex(words, self.PLAIN), pc.less_equal(pc.binary_length(words), self.LONGEST)).to_numpy(zero_copy_only=False)
+        plain, sizes = np.flatnonzero(short), np.zeros(len(words), np.int64)
+        parts = [np.zeros(0, self.kind)] * 2
+        if len(plain):
+            ids = np.array(self.table.encode_ordinary(self._marked(pc.utf8_lower(words.take(pa.array(plain))))), self.kind)
+            ends = np.flatnonzero(ids == self.table.encode_single_token(self.BETWEEN))
+            sizes[plain] = np.diff(ends, prepend=-1) - 1
+            parts[0] = np.delete(ids, ends)
+        rest = np.flatnonzero(~short)
+        if len(rest):
+            found = [e.ids for e in self.model.encode_batch_fast(words.take(pa.array(rest)).to_pylist(), add_special_tokens=False)]
+            sizes[rest] = [len(f) for f in found]
+            parts[1] = np.array([i for f in found for i in f], self.kind)
+        out = np.empty(sizes.sum(), self.kind)
+        which = np.repeat(short, sizes)
+        out[which], out[~which] = parts
+        return out, sizes
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Ids of each text with the end id, as little-endian unsigned integers of the encoder's kind."""
-        out = []
-        for text in texts:
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-                out.append(self._ids([text])[0] + self.end)
-                continue
-            words = text.split()
-            try:
-                ids = b"".join([self.known[w] for w in words])
-            except KeyError:
-                if len(self.known) > MEMORY:
-                    self.known.clear()
-                self._learn([w for w in set(words) if w not in self.known])
-                ids = b"".join([self.known[w] for w in words])
-            out.append(ids + self.end)
-        return out
+        parts = pc.ascii_split_whitespace(texts)
+        words = parts.flatten().dictionary_encode()
+        every, sizes = self._words(words.dictionary)
+        at, width = words.indices.to_numpy(), every.dtype.itemsize
+        lengths = sizes[at]
+        ends = np.append(0, np.cumsum(lengths))
+        spelled = every[np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], lengths)].tobytes()
+        cuts = (ends[np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False)))] * width).tolist()
+        return [spelled[a:b] + self.end for a, b in zip(cuts, cuts[1:])]
 
 
 def frequency_table(ids: np.ndarray, counts: np.ndarray, scale: int = SCALE) -> np.ndarray:
@@ -218,10 +237,8 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID, id_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(tokenizer, end_id)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(encoder.encode(part.column(1).to_pylist()), pa.binary())],
-                                                 names=["doc_id", "ids"])
+            for part in slices(batch, size=GROUP_BYTES):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(encoder.encode(part.column(1)), pa.binary())], names=["doc_id", "ids"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.token_files import MEMORY, WordEncoder
-from tessera.llm.workspace import documents
+from tessera.llm.token_files import WordEncoder
+from tessera.llm.workspace import documents, slices
 from tessera.session import cut_lineage, scratch_path
 
 GROUPS = ["source", "lang", "tokenizer"]
@@ -62,8 +62,8 @@ class WordCounter:
         self.encoder = WordEncoder.of(path)
         self.width = np.dtype(self.encoder.kind).itemsize
 
-    def count(self, text: str) -> int:
-        return len(self.encoder.encode([text])[0]) // self.width - 1  # without the end id
+    def counts(self, texts: list[str]) -> list[int]:
+        return [len(ids) // self.width - 1 for ids in self.encoder.encode(pa.array(texts, pa.string()))]  # without the end id
 
 
 class PieceCounter:
@@ -99,17 +99,24 @@ class PieceCounter:
             self.known[piece] = n + self.marks[piece[-1]] if piece[-1] in ",." else n
         self.known.update(zip(rest, self._counts(rest)))
 
-    def count(self, text: str) -> int:
+    def counts(self, texts: list[str]) -> list[int]:
+        return list(map(self._count, texts))
+
+    def _count(self, text: str) -> int:
         pieces = _PIECE.findall(text)
         try:
             return sum([self.known[p] for p in pieces])
         except KeyError:
-            if len(self.known) > MEMORY:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             self._learn([p for p in set(pieces) if p not in self.known])
             return sum([self.known[p] for p in pieces])
 
 
+#: Pieces whose number of ids a worker remembers.
+REMEMBERED = 700_000
+#: Bytes of text that are counted together.
+GROUP_BYTES = 8 << 20
 _COUNTERS = {"word_bpe_49k": WordCounter, "byte_bpe_50k": PieceCounter}
 _ready: dict[str, WordCounter | PieceCounter] = {}
 
@@ -131,18 +138,20 @@ def text_counts(docs: DataFrame, folder: str | None = None, tokenizers: Sequence
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = [counter(folder, t) for t in tokenizers]
-        for batch in batches:
-            found = []
-            for text in batch.column(3):
-                text = text.as_py()
+        for part in (p for batch in batches for p in slices(batch, 3, GROUP_BYTES)):
+            texts, shorter = part.column(3).to_pylist(), {}
+            for k, text in enumerate(texts):
                 lines = text.split("\n")
                 fresh = dict.fromkeys(lines)
-                whole = [c.count(text) for c in counters]
-                left = whole if len(fresh) == len(lines) else [c.count("\n".join(fresh)) for c in counters]
-                found.append([n for pair in zip(whole, left) for n in pair])
-            columns = list(zip(*found)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c, pa.int64()) for c in columns)],
-                                             names=["doc_id", "source", "lang", *names])
+                if len(fresh) < len(lines):
+                    shorter[k] = "\n".join(fresh)
+            columns = []
+            for c in counters:
+                whole = np.array(c.counts(texts), np.int64)
+                left = whole.copy()
+                left[list(shorter)] = c.counts(list(shorter.values()))
+                columns += [pa.array(whole), pa.array(left)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], *columns], names=["doc_id", "source", "lang", *names])
 
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:3]]
     return rows.mapInArrow(run, ", ".join([*kinds, *(f"{n} long" for n in names)]))

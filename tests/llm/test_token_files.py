@@ -1,11 +1,13 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm.token_files import Coder, frequency_table, token_index
+from tessera.llm.token_files import Coder, WordEncoder, frequency_table, token_index
 from tests.llm.rows import odd_texts, table
 
 
@@ -33,3 +35,14 @@ def test_index_equals_the_tokenizer(spark):
 
 def test_empty_table(spark):
     assert token_index(table(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_merge_table_spells_words_like_the_tokenizer():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert encoder.table
+    pick = random.Random(1)
+    made = ["".join(pick.choices("aaeeiinnrstlouhdc'.,-1é\u00fc\u0153ßXY", k=pick.randint(1, 14))) for _ in range(30_000)]
+    stems = [t.removesuffix("</w>") for t in encoder.model.get_vocab() if t.isascii() and "<|" not in t]
+    for words in (made, stems):
+        want = [e.ids for e in encoder.model.encode_batch_fast(words, add_special_tokens=False)]
+        assert [np.frombuffer(ids, encoder.kind)[:-1].tolist() for ids in encoder.encode(pa.array(words))] == want
