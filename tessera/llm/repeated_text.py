@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.workspace import Workspace, as_bytes, documents
 
 LENGTH = 200
-GRAM = 40
+GRAM = 80
 #: Neighbouring string starts that are settled together where a repeat begins or ends.
 BLOCK = 16
 #: Positions handled at once, which bounds memory on very long texts.
@@ -168,7 +168,8 @@ class Located:
 def run_blocks(data: Located, r: dict, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Blocks of at most ``BLOCK`` neighbouring string starts, aligned to the gram they are filed under.
 
-    ``core`` names the bytes that all strings of the block share, ``bytes`` all that they cover.
+    ``core`` names the bytes that all strings of the block share, ``bytes`` all that they cover.  ``place``
+    is where the block would start in a text without end: blocks that the text cuts to the same range differ in it.
     """
     reach, n = length - gram, len(data.data)
     left, right = max(0, r["a"] - BLOCK), min(n, r["b"] + BLOCK + length)
@@ -181,7 +182,7 @@ def run_blocks(data: Located, r: dict, length: int, gram: int) -> tuple[np.ndarr
     core = buckets.spans(high - base, low + length - base)
     first, last = np.maximum(low, 0), np.minimum(high, n - length)
     whole = buckets.spans(first - base, last + length - base) + ((first - low) * BLOCK + (high - last)).astype(np.uint64)
-    return (np.full(len(low), r["gram"]), core.view(np.int64), first, last, whole.view(np.int64), np.full(len(low), r["open"]))
+    return (np.full(len(low), r["gram"]), core.view(np.int64), first, last, whole.view(np.int64), np.full(len(low), r["open"]), low)
 
 
 def block_strings(data: Located, r: dict, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -199,7 +200,7 @@ def _settled(rows: DataFrame, group: list[str], space: Workspace, name: str) ->
     Counts are not needed: a kind occurs again if its first and last places differ, so a range that
     was found twice does no harm and no hot group is ever gathered.
     """
-    by, place = [*group, "bytes"], F.struct("doc_id", "a")
+    by, place = [*group, "bytes"], F.struct("doc_id", "place")
     kinds = rows.groupBy(*by).agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("open").alias("any_open"),
                                   F.max("again").alias("again"))
     single = F.col("first") == F.col("last")
@@ -257,10 +258,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = runs.groupBy("gram").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("n")).where("n > 1")
     live = space.save(runs.join(shared, "gram", "left_semi"), "live")
 
-    texts = space.save(rows.join(_by_doc(_settled(live.withColumn("open", F.lit(True)), ["gram"], space, "run_kinds")),
+    texts = space.save(rows.join(_by_doc(_settled(live.withColumn("open", F.lit(True)).withColumn("place", F.col("a")), ["gram"], space, "run_kinds")),
                                  "doc_id"), "texts", compression="zstd")
 
-    blocks = space.save(_asked(texts, "gram long, core long, a long, b long, bytes long, open boolean",
+    blocks = space.save(_asked(texts, "gram long, core long, a long, b long, bytes long, open boolean, place long",
                                lambda data, r: run_blocks(data, r, length, gram)), "blocks")
     marks = space.save(_settled(blocks.withColumn("again", F.lit(False)), ["gram", "core"], space, "block_kinds"), "block_marks")
     doubtful = texts.select("doc_id", "text").join(_by_doc(marks.where("ask")), "doc_id")

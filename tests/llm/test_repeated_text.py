@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 
@@ -31,5 +32,15 @@ def test_removed_bytes_equal_brute_force(spark, length, gram):
     assert {k: v for k, v in got.items() if v[0]} == brute(texts, length)
 
 
+def test_short_periods_at_the_ends_of_texts(spark):
+    pick = random.Random(5)
+    texts = []
+    for _ in range(60):
+        units = ["".join(pick.choices("abcdefgh ", k=pick.randint(1, 30))) for _ in range(pick.randint(1, 5))]
+        texts.append("".join(unit * pick.randint(1, 300 // len(unit)) for unit in units))
+    got = {r.doc_id: (r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(table(spark, texts)).collect()}
+    assert {k: v for k, v in got.items() if v[0]} == brute(texts, 200)
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, ["a"]).limit(0)).count() == 0
