@@ -99,8 +99,9 @@ def places_table(spark, places: list, method: str) -> DataFrame:
     return spark.createDataFrame(rows, "method string, place int, inputs array<string>, outputs array<string>")
 
 
-def replay_variant(trace: Iterable[str], places: list) -> tuple[int, int, int, int]:
-    """Token replay of one trace: (produced, consumed, missing, remaining); place 0 is the source, -1 the sink."""
+def replay_variant(trace: Iterable[str], places: list) -> tuple[int, int, int, int, dict[str, list[int]]]:
+    """Token replay of one trace: produced, consumed, missing and remaining tokens, and for each transition how often
+    it fired and how often it lacked a token; place 0 is the source, -1 the sink."""
     pre = {}
     post = {}
     for i, (A, B) in enumerate(places):
@@ -110,8 +111,9 @@ def replay_variant(trace: Iterable[str], places: list) -> tuple[int, int, int, i
             post.setdefault(t, []).append(i)
     marking = [0] * len(places)
     marking[0] = 1
-    produced, consumed, missing = 1, 0, 0
+    produced, consumed, missing, fired = 1, 0, 0, {}
     for t in trace:
+        lacking = missing
         for q in pre.get(t, []):
             if marking[q] == 0:
                 missing += 1
@@ -121,17 +123,21 @@ def replay_variant(trace: Iterable[str], places: list) -> tuple[int, int, int, i
         for q in post.get(t, []):
             marking[q] += 1
             produced += 1
+        count_of = fired.setdefault(t, [0, 0])
+        count_of[0] += 1
+        count_of[1] += missing > lacking
     sink = len(places) - 1
     if marking[sink] == 0:
         missing += 1
         marking[sink] += 1
     marking[sink] -= 1
     consumed += 1
-    return produced, consumed, missing, sum(marking)
+    return produced, consumed, missing, sum(marking), fired
 
 
 def token_replay(case_variants: DataFrame, places: list) -> DataFrame:
-    """Per case fitness 0.5(1 - missing/consumed) + 0.5(1 - remaining/produced), replaying each variant once."""
+    """Per case fitness 0.5(1 - missing/consumed) + 0.5(1 - remaining/produced), and how often each transition fired
+    and how often it was forced for lack of a token.  Each variant is replayed once."""
     distinct = case_variants.select("variant").distinct()
 
     def run(batches):
@@ -139,9 +145,11 @@ def token_replay(case_variants: DataFrame, places: list) -> DataFrame:
             res = [replay_variant(v, places) for v in pdf["variant"]]
             yield pd.DataFrame({"variant": pdf["variant"], "produced": [r[0] for r in res],
                                 "consumed": [r[1] for r in res], "missing": [r[2] for r in res],
-                                "remaining": [r[3] for r in res]})
+                                "remaining": [r[3] for r in res],
+                                "transitions": [[{"transition": t, "fired": n, "forced": m} for t, (n, m) in sorted(r[4].items())] for r in res]})
 
-    scored = distinct.mapInPandas(run, "variant array<string>, produced long, consumed long, missing long, remaining long")
+    scored = distinct.mapInPandas(run, "variant array<string>, produced long, consumed long, missing long, remaining long, "
+                                      "transitions array<struct<transition: string, fired: long, forced: long>>")
     fit = 0.5 * (1 - F.col("missing") / F.col("consumed")) + 0.5 * (1 - F.col("remaining") / F.col("produced"))
     return case_variants.join(scored, "variant").withColumn("fitness", fit)
 
@@ -264,84 +272,7 @@ def inductive_tree(log: dict, project: Callable[[set[str]], dict]) -> list[tuple
     return rows
 
 
-START, END = "<start>", "<end>"
-
-
-def frequent_dfg(case_variants: DataFrame, min_share: float = 0.01) -> dict:
-    """Directly-follows model (with start and end) keeping edges seen in at least ``min_share`` of cases."""
-    steps = case_variants.select("case_id", F.concat(F.array(F.lit(START)), "variant", F.array(F.lit(END))).alias("v"))
-    pairs = steps.select("case_id", F.explode(F.arrays_zip(F.slice("v", 1, F.size("v") - 1).alias("a"),
-                                                           F.slice("v", 2, F.size("v")).alias("b"))).alias("p"))
-    edges = pairs.select("case_id", "p.a", "p.b").distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("cases"))
-    total = case_variants.count()
-    kept = [(r["a"], r["b"]) for r in edges.where(F.col("cases") >= min_share * total).collect()]
-    succ: dict[str, set] = {}
-    for a, b in kept:
-        succ.setdefault(a, set()).add(b)
-    return succ
-
-
-def align_cost(trace: list, succ: dict) -> int | None:
-    """Least number of log-only and model-only moves aligning ``trace`` with a start-to-end model path.
-
-    0-1 breadth-first search over (events consumed, model node): synchronous
-    moves cost 0, a log move or a move into an activity node costs 1, and
-    reaching the end node is free.  Exact; the state space is (len + 1) x nodes.
-    """
-    from collections import deque
-    n = len(trace)
-    best = {(0, START): 0}
-    dq = deque([(0, 0, START)])
-    while dq:
-        c, i, v = dq.popleft()
-        if best.get((i, v), 1 << 30) < c:
-            continue
-        if i == n and v == END:
-            return c
-        moves = []
-        if i < n:
-            moves.append((c + 1, i + 1, v))
-            if trace[i] in succ.get(v, ()):
-                moves.append((c, i + 1, trace[i]))
-        for u in succ.get(v, ()):
-            if u != END:
-                moves.append((c + 1, i, u))
-            elif i == n:
-                moves.append((c, i, u))
-        for nc, ni, nu in moves:
-            if nc < best.get((ni, nu), 1 << 30):
-                best[(ni, nu)] = nc
-                (dq.appendleft if nc == c else dq.append)((nc, ni, nu))
-    return None
-
-
-def alignment_conformance(case_variants: DataFrame, succ: dict) -> DataFrame:
-    """Per case: alignment cost and fitness 1 - cost / (trace length + shortest model path); log precision.
-
-    Alignment runs once per distinct variant (``mapInPandas``) and is joined back.
-    Precision is 1 - escaping / enabled over grouped prefixes: model successors
-    of a prefix's last activity that the log never takes after that prefix.
-    """
-    empty_cost = align_cost([], succ)
-    base = empty_cost if empty_cost is not None else 0
-
-    def run(batches):
-        for pdf in batches:
-            costs = [align_cost(list(v), succ) for v in pdf["variant"]]
-            yield pd.DataFrame({"variant": pdf["variant"], "alignment_cost": costs})
-
-    distinct = case_variants.select("variant").distinct()
-    costs = distinct.mapInPandas(run, "variant array<string>, alignment_cost long")
-    per_case = case_variants.join(costs, "variant").withColumn(
-        "fitness", 1 - F.col("alignment_cost") / (F.size("variant") + F.lit(base)))
-    seq = case_variants.select(F.concat(F.array(F.lit(START)), "variant", F.array(F.lit(END))).alias("v"))
-    pre = seq.select(F.posexplode(F.slice("v", 1, F.size("v") - 1)).alias("i", "last"), "v").select(
-        F.slice("v", 1, F.col("i") + 1).alias("prefix"), "last", F.element_at("v", F.col("i") + 2).alias("nxt"))
-    grouped = pre.groupBy("prefix", "last").agg(F.count(F.lit(1)).alias("n"), F.collect_set("nxt").alias("seen"))
-    model = case_variants.sparkSession.createDataFrame([(a, sorted(b)) for a, b in succ.items()], "last string, enabled array<string>")
-    p = grouped.join(F.broadcast(model), "last", "left").withColumn("enabled", F.coalesce("enabled", F.array().cast("array<string>")))
-    esc = p.agg(F.sum(F.col("n") * F.size(F.array_except("enabled", "seen"))).alias("esc"),
-                F.sum(F.col("n") * F.size(F.array_union("enabled", "seen"))).alias("en"))
-    overall = per_case.agg(F.avg("fitness").alias("log_fitness")).crossJoin(esc).select(
-        "log_fitness", (1 - F.col("esc") / F.col("en")).alias("precision"))
-    return per_case.crossJoin(F.broadcast(overall)).select("case_id", "alignment_cost", "fitness", "log_fitness", "precision")
+def transition_frequencies(replayed: DataFrame) -> DataFrame:
+    """transition, fired, forced and cases over a whole replayed log."""
+    rows = replayed.select(F.explode("transitions").alias("t")).select("t.*")
+    return rows.groupBy("transition").agg(F.sum("fired").alias("fired"), F.sum("forced").alias("forced"), F.count(F.lit(1)).alias("cases"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.graph import connected_components
-from tessera.operators import process
-from tessera.session import ensure_utc, scratch_path
+from tessera.operators import alignment, process
+from tessera.session import cut_lineage, ensure_utc, scratch_path
 from tessera.sources.event_log import clean_event_log
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
@@ -287,13 +287,13 @@ def alpha_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_replay_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every case on the loop-aware alpha net: fitness, missing and remaining tokens."""
+    """Replay every case on the loop-aware alpha net: fitness, missing and remaining tokens, and how often each transition fired."""
     from tessera.operators.discovery import alpha_places, token_replay
     ev = _events(spark, data_dir)
     rel, reduced = _relations(spark, data_dir)
     places = alpha_places(rel, True, reduced)
     return token_replay(process.case_variants(ev), places).select(
-        "case_id", "fitness", "produced", "consumed", "missing", "remaining")
+        "case_id", "fitness", "produced", "consumed", "missing", "remaining", "transitions")
 
 
 def inductive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,11 +312,15 @@ def inductive_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "node int, parent int, operator string, label string")
 
 
-def alignment_conformance(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Alignment fitness per case and log precision against the frequent directly-follows model."""
-    from tessera.operators.discovery import alignment_conformance as align, frequent_dfg
-    cv = process.case_variants(_events(spark, data_dir)).cache()
-    return align(cv, frequent_dfg(cv, min_share))
+def alignment_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment fitness of every case, and log fitness and precision, against the net of the variants that hold 80% of the cases."""
+    return alignment.conformance(cut_lineage(process.case_variants(_events(spark, data_dir))))
+
+
+def process_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitness, precision, generalization and simplicity of the nets of 80% and of 90% of the behaviour."""
+    variants = cut_lineage(process.case_variants(_events(spark, data_dir)))
+    return alignment.scorecard(variants, 0.8).unionByName(alignment.scorecard(variants, 0.9))
 
 
 def event_log_import(spark: SparkSession, data_dir: str) -> DataFrame:

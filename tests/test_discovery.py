@@ -3,7 +3,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.discovery import alpha_places, inductive_tree, replay_variant
+from tessera.operators.discovery import alpha_places, inductive_tree, replay_variant, token_replay, transition_frequencies
 from tessera.plans import eventlog, ranking
 
 
@@ -21,7 +21,7 @@ def test_alpha_on_textbook_log_and_perfect_fitness():
     inner = {(tuple(sorted(a)), tuple(sorted(b))) for a, b in places[1:-1]}
     assert inner == {(("a",), ("b", "e")), (("a",), ("c", "e")), (("b", "e"), ("d",)), (("c", "e"), ("d",))}
     for t in traces:
-        produced, consumed, missing, remaining = replay_variant(t, places)
+        produced, consumed, missing, remaining, _ = replay_variant(t, places)
         assert missing == 0 and remaining == 0 and produced == consumed
 
 
@@ -31,7 +31,7 @@ def test_alpha_plus_handles_short_loops():
     loops = {a for a in rel["activities"] if (a, a) in rel["follows"]}
     places = alpha_places(rel, plus=True, reduced=_rel(traces, loops))
     for t in traces:
-        _, _, missing, remaining = replay_variant(t, places)
+        _, _, missing, remaining, _ = replay_variant(t, places)
         assert missing == 0 and remaining == 0, (t, places)
     # a loop of length two is causal both ways, not parallel
     two = alpha_places(_rel([list("abcd"), list("abcbcd")]), plus=True)
@@ -121,16 +121,9 @@ def test_distillation_orders(spark, sf001):
     assert d.groupBy("segment").agg(F.min("rank").alias("m")).where("m <> 1").count() == 0
 
 
-def test_alignment_cost_brute_force():
-    from tessera.operators.discovery import END, START, align_cost
-    succ = {START: {"a"}, "a": {"b", "c"}, "b": {"d"}, "c": {"d"}, "d": {END}}
-    assert align_cost(list("abd"), succ) == 0
-    assert align_cost(list("ad"), succ) == 1
-    assert align_cost(list("abxd"), succ) == 1
-    assert align_cost(list("dba"), succ) == 4
-
-
-def test_alignment_on_event_log(spark, sf001):
-    r = eventlog.alignment_conformance(spark, sf001).agg(
-        F.min("fitness"), F.max("fitness"), F.first("precision"), F.count("*")).first()
-    assert 0 <= r[0] <= r[1] <= 1 and 0 < r[2] <= 1 and r[3] > 0
+def test_replay_counts_transitions(spark):
+    places = alpha_places(_rel([list("abcd"), list("acbd")]))
+    logs = spark.createDataFrame([(1, list("abcd")), (2, list("abbd")), (3, list("abcd"))], "case_id int, variant array<string>")
+    replayed = token_replay(logs, places)
+    got = {r.transition: (r.fired, r.forced, r.cases) for r in transition_frequencies(replayed).collect()}
+    assert got == {"a": (3, 0, 3), "b": (4, 1, 3), "c": (2, 0, 2), "d": (3, 1, 3)}
