@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scans import chunked_running, time_bucket
 from tessera.operators import alerts
-from tessera.session import ensure_utc
+from tessera.session import ensure_utc, scratch_path
 from tessera.sources.access_log import REQUEST_COLS, parse_access_log as parse
 from tessera.sources.tables import read_table
+from tessera.streaming import access as stream
+from tessera.streaming.closing import closable, run_to_end
 
 
 def _requests(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
@@ -35,6 +37,16 @@ def access_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("ip", "ts", "method", "endpoint", F.col("alert_count").cast("bigint"))
 
 
+def access_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the alert stream over the stored log to its end and read the folder that it writes."""
+    ensure_utc(spark)
+    out = scratch_path(spark, "access-alerts")
+    lines = closable(stream.line_stream(spark, data_dir, glob="access_log.parquet"), f"{out}/closing")
+    run_to_end(spark, lambda: stream.start_alert_stream(lines, f"{out}/alerts", f"{out}/checkpoint"), f"{out}/closing",
+               (stream.CLOSING_LINE,), "line string")
+    return spark.read.schema(stream.OUTPUT_SCHEMA).parquet(f"{out}/alerts")
+
+
 _REQ_SQL = r"""
 WITH m AS (
   SELECT line, regexp_extract(line, '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{1,2}:\d{2}:\d{2} [+-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)',

@@ -304,10 +304,10 @@ WHERE run_length >= 3
 
 def battle_patterns_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous next-defender-win matcher over the stored battles and read its output."""
-    from tessera.streaming.battles import battle_stream, start_followed_by_next
+    from tessera.streaming.battles import CLOSING_BATTLE, OUTPUT, battle_stream, start_followed_by_next
+    from tessera.streaming.closing import closable, run_to_end
     ensure_utc(spark)
     out = scratch_path(spark, "battle-patterns")
-    q = start_followed_by_next(battle_stream(spark, data_dir, glob="battles.parquet"), f"{out}/matches",
-                               f"{out}/checkpoint", delay="10 seconds")
-    q.awaitTermination()
-    return spark.read.schema("location string, a_seq long, b_seq long, b_its timestamp").parquet(f"{out}/matches")
+    events = closable(battle_stream(spark, data_dir, glob="battles.parquet"), f"{out}/closing")
+    run_to_end(spark, lambda: start_followed_by_next(events, f"{out}/matches", f"{out}/checkpoint"), f"{out}/closing", CLOSING_BATTLE, "seq long, payload string")
+    return spark.read.schema(OUTPUT).parquet(f"{out}/matches")

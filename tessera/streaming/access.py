@@ -20,6 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.sources.access_log import parse_access_log
 
+#: Ends a finite run; its address has no other request.
+CLOSING_LINE = '0.0.0.0 - - [01/Jan/2200:00:00:00 +0000] "GET / HTTP/1.1" 200 0'
 OUTPUT_SCHEMA = "ip string, ts timestamp, method string, endpoint string, alert_count long"
 STATE_SCHEMA = ("win long, cnt long, alert long, buf_ts array<long>, buf_line array<string>, "
                 "buf_method array<string>, buf_endpoint array<string>")

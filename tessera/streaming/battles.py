@@ -2,9 +2,8 @@
 
 Per location, rows wait in state until the watermark passes them and are then
 matched in arrival order (its, seq): every attacker win (A) is paired with the
-first later defender win (B).  Unmatched A rows older than ``ttl`` behind the
-watermark are dropped, which bounds the state; the batch operator has no such
-limit, so the two agree whenever every A finds its B within the TTL.
+first later defender win (B).  A row waits until its B comes, so no match is lost;
+each location holds the attacker wins since its last defender win.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.sources.battles import battles
 
+#: Ends a finite run; no other battle takes place there.  The payload is a valid battle.
+CLOSING_BATTLE = (-1, '{"location": "<end>", "attack_faction": "a", "defend_faction": "b", "attack_number_of_units": 1, "defend_number_of_units": 1, '
+                      '"winner": 1, "ets": "2200-01-01 00:00:00.000", "its": "2200-01-01 00:00:00.000"}')
 OUTPUT = "location string, a_seq long, b_seq long, b_its timestamp"
 STATE = "pending_seq array<long>, pending_us array<long>, buf_seq array<long>, buf_us array<long>, buf_winner array<int>"
 
@@ -31,7 +33,7 @@ def battle_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _step(ttl_us: int):
+def _step():
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (loc,) = key
         if state.exists:
@@ -54,13 +56,10 @@ def _step(ttl_us: int):
             elif win == 2 and pend:
                 out.extend((loc, a, int(seq), int(us)) for a, _ in pend)
                 pend = []
-        pend = [(a, u) for a, u in pend if u >= wm - ttl_us]
         state.update(([a for a, _ in pend], [u for _, u in pend], [int(x) for x in waiting["seq"]],
                       [int(x) for x in waiting["us"]], [int(x) for x in waiting["winner"]]))
         if len(waiting):
             state.setTimeoutTimestamp(int(waiting["us"].min()) // 1000 + 1)
-        elif pend:
-            state.setTimeoutTimestamp(max(wm // 1000 + 1, min(u for _, u in pend) // 1000 + ttl_us // 1000 + 1))
         if out:
             yield pd.DataFrame({"location": [o[0] for o in out], "a_seq": [o[1] for o in out],
                                 "b_seq": [o[2] for o in out], "b_its": pd.to_datetime([o[3] for o in out], unit="us")})
@@ -69,11 +68,11 @@ def _step(ttl_us: int):
 
 
 def start_followed_by_next(stream: DataFrame, out: str, checkpoint: str, delay: str = "10 seconds",
-                           ttl_s: int = 3600, available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Decode payloads, keep valid located battles and append (location, a_seq, b_seq) matches."""
     ok = battles(stream).where(F.col("location").isNotNull()).select("location", "seq", "its", "winner")
     matches = (ok.withWatermark("its", delay).groupBy("location")
-               .applyInPandasWithState(_step(ttl_s * 1_000_000), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+               .applyInPandasWithState(_step(), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
     writer = matches.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

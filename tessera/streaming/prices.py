@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.ranking import rank_by_count
 from tessera.operators.prices import (alert_messages, bar_partials, finish_bars, merge_bar_partials,
                                       range_anomalies, range_partials)
 from tessera.sources.prices import PRICE_LINE_SCHEMA, ticks
@@ -73,11 +74,20 @@ def start_running_counts(stream: DataFrame, out: str, checkpoint: str,
     counts = ticks(stream).groupBy("stock").agg(F.count(F.lit(1)).alias("ticks"))
 
     def rewrite(batch: DataFrame, epoch: int) -> None:
-        ranked = batch.withColumn("rank", F.rank().over(Window.orderBy(F.col("ticks").desc())).cast("int"))
-        ranked.write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch}")
+        """Write the whole table anew under its own epoch; a repeated epoch replaces itself."""
+        batch.persist()  # ranking reads it twice
+        rank_by_count(batch, "ticks").write.mode("overwrite").parquet(f"{out.rstrip('/')}/epoch={epoch}")
+        batch.unpersist()
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(rewrite)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_running_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The table of the last complete micro-batch: stock, ticks, rank."""
+    rows = spark.read.schema("stock string, ticks long, rank int, epoch long").parquet(out)
+    last = rows.agg(F.max("epoch")).first()[0]
+    return rows.where(F.col("epoch") == F.lit(last)).select("stock", "ticks", "rank")

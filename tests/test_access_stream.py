@@ -4,6 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tessera.operators.alerts import alert_requests
+from tessera.plans import access
 from tessera.sources.access_log import parse_access_log
 from tessera.streaming.access import line_stream, start_alert_stream
 from tests.oracle import rows_of_spark
@@ -36,3 +37,8 @@ def test_stream_equals_batch_across_restart(spark):
         "ip", "ts", "method", "endpoint", F.col("alert_count").cast("bigint"))
     assert got == rows_of_spark(want)
     assert len(got) > 0
+
+
+def test_job_writes_every_alert_of_the_log(spark, sf0001):
+    got = rows_of_spark(access.access_alerts_stream(spark, sf0001))
+    assert got and got == rows_of_spark(access.access_alerts(spark, sf0001))
