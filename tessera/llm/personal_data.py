@@ -17,8 +17,10 @@ from tessera.llm.tagged_spans import Span, Token, chain_labels, chains, digest,
 from tessera.llm.workspace import as_text, documents
 
 KINDS = ["email", "ip", "card", "phone", "personal"]
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Both take a whole run of characters at once, and group 1 tells whether it goes on as an address.  What follows a
+#: run does not depend on where in it a match starts, so no start but the first is ever tried.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Score for two alike tokens of a document to be both personal or both not.
@@ -43,9 +45,9 @@ def base_spans(text: str) -> list[Span]:
     """(start, kind, end) of the known forms: leftmost matches of each kind, failing ones dropped."""
     out: list[Span] = []
     if "@" in text:
-        out += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        out += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
     for m in IP.finditer(text) if "." in text else ():
-        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split(".")):
+        if m[1] and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split(".")):
             out.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")

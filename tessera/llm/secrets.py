@@ -99,7 +99,7 @@ def secret_spans(text: str, model: ChainModel, base: list[Span]) -> list[Span]:
     """Spans that the random field adds: decoded by Viterbi, at least eight characters, apart from the known forms."""
     out, file = [], None
     for tokens, a, b in chains(text, _CANDIDATE, _plain):
-        if all(t[1] - t[0] < 8 for t in tokens[a:b]):
+        if tokens[b - 1][1] - tokens[a][0] < 8:
             continue
         file = file or _file_features(text)
         labels = model.viterbi(model.scores(features(tokens, a, b, file)))
