@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ranking import rank_by_count
-from tessera.operators import frontiers, ranking
+from tessera.operators import frontiers, mixture, preference, ranking
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 OBJECTIVES = [("cost", 1.0), ("power", 1.0), ("performance", -1.0), ("rating", -1.0)]
@@ -278,48 +279,43 @@ def rank_svm_weights(spark, data_dir):
     return spark.createDataFrame(rows, "criterion string, weight double, share double")
 
 
-def preference_model_fit(spark, data_dir, passes: int = 40, lr: float = 0.5, margin: float = 0.02):
-    """Monotone additive utility and class threshold learned from classed products.
+def preference_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monotone Choquet model of the classes that experts gave to products.
 
-    Class 1 marks products on their segment's first Pareto front (derived here
-    with Spark from the table).  Each criterion is min-max scaled (cost and
-    power reversed) and expanded into four ramp functions on a fixed grid; the
-    score is a non-negative combination, so every marginal is monotone.  Each
-    pass is one distributed aggregate of the hinge-loss gradient (17 numbers);
-    the weights are projected back to non-negative values summing to 1.
+    One row per term (a criterion, or the lesser or greater of two) with its weight, and one per class
+    with the score from which it begins; ``accuracy`` is the share of classed products that the
+    model puts into their class.
     """
-    import numpy as np
-
+    given = read_table(spark, data_dir, "class_assignments").where(F.col("assigned_class").isNotNull())
     alts = _alts(spark, data_dir)
-    fronts = frontiers.pareto_fronts(alts, OBJECTIVES)
-    d = alts.join(fronts.select("alt_id", (F.col("front") == 0).cast("int").alias("cls")), "alt_id")
-    crit = [c for c, _ in OBJECTIVES]
-    b = d.agg(*[F.min(c).alias(f"lo_{c}") for c in crit], *[F.max(c).alias(f"hi_{c}") for c in crit])
-    d = d.crossJoin(F.broadcast(b))
-    feats = []
-    for c, sign in OBJECTIVES:
-        x = (F.col(c) - F.col(f"lo_{c}")) / F.greatest(F.col(f"hi_{c}") - F.col(f"lo_{c}"), F.lit(1e-12))
-        x = 1 - x if sign > 0 else x
-        feats += [F.least(F.greatest((x - F.lit(k / 4)) * 4, F.lit(0.0)), F.lit(1.0)) for k in range(4)]
-    d = d.select("alt_id", "cls", F.array(*feats).alias("phi")).cache()
-    k = 4 * len(crit)
-    w = np.full(k, 1.0 / k)
-    t = 0.5
-    n = d.count()
-    for _ in range(passes):
-        wl = F.array(*[F.lit(float(v)) for v in w])
-        s = F.aggregate(F.zip_with("phi", wl, lambda a, c: a * c), F.lit(0.0), lambda acc, x: acc + x)
-        viol1 = (F.col("cls") == 1) & (s < F.lit(t + margin))
-        viol0 = (F.col("cls") == 0) & (s > F.lit(t - margin))
-        sign = F.when(viol1, -1.0).when(viol0, 1.0).otherwise(0.0)
-        g = d.select(F.transform("phi", lambda p: p * sign).alias("gw"), (-sign).alias("gt")).agg(
-            F.array(*[F.sum(F.col("gw")[i]) for i in range(k)]).alias("gw"), F.sum("gt").alias("gt")).first()
-        w = w - lr * np.array(g["gw"], dtype=float) / n
-        t = t - lr * float(g["gt"]) / n
-        w = np.maximum(w, 0.0)
-        w = w / w.sum() if w.sum() > 0 else np.full(k, 1.0 / k)
-    wl = F.array(*[F.lit(float(v)) for v in w])
-    s = F.aggregate(F.zip_with("phi", wl, lambda a, c: a * c), F.lit(0.0), lambda acc, x: acc + x)
-    acc = d.agg(F.avg(((s >= F.lit(t)).cast("int") == F.col("cls")).cast("double"))).first()[0]
-    rows = [(crit[i // 4], (i % 4) / 4, float(w[i]), float(t), float(acc)) for i in range(k)]
-    return spark.createDataFrame(rows, "criterion string, from_level double, weight double, threshold double, accuracy double")
+    names = [c for c, _ in OBJECTIVES]
+    ends = alts.agg(*[F.struct(F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in names]).first()
+    width = {c: max(ends[c]["high"] - ends[c]["low"], 1e-12) if ends[c]["low"] is not None else 1.0 for c in names}
+    utility = {c: (F.lit(ends[c]["high"]) - F.col(c)) / width[c] if sign > 0 else (F.col(c) - F.lit(ends[c]["low"])) / width[c] for c, sign in OBJECTIVES}
+    terms = preference.choquet_terms(names)
+    rows = cut_lineage(alts.join(given, "alt_id").select(preference.term_values(terms, utility).alias("x"), F.col("assigned_class").cast("int").alias("y")))
+    weights, limits = preference.fit_preferences(rows, len(terms), 4)
+    score = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+    found = sum((score > F.lit(limit)).cast("int") for limit in limits.tolist())
+    accuracy = rows.agg(F.avg((found == F.col("y")).cast("double"))).first()[0]
+    table = [("weight", t[0] if len(t) == 1 else f"{t[0]}({t[1]}, {t[2]})", float(w), accuracy) for t, w in zip(terms, weights)]
+    table += [("limit", f"class {k + 1}", float(limit), accuracy) for k, limit in enumerate(limits)]
+    return spark.createDataFrame(table, "kind string, term string, value double, accuracy double")
+
+
+def product_groups(spark: SparkSession, data_dir: str, groups: int = 8) -> DataFrame:
+    """Market groups of products by a Gaussian mixture over their standardized values.
+
+    Returns alt_id, group (the likeliest, first on ties), probs (all memberships) and centre (mean values of the group).
+    """
+    names = ["cost", "performance", "power", "rating"]
+    alts = _alts(spark, data_dir).select("alt_id", *names)
+    scale = alts.agg(*[F.avg(c).alias(f"m_{c}") for c in names], *[F.stddev_pop(c).alias(f"s_{c}") for c in names])
+    standard = [F.when(F.col(f"s_{c}") > 0, (F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).otherwise(0.0) for c in names]
+    rows = cut_lineage(alts.crossJoin(F.broadcast(scale)).select("alt_id", F.array(*names).alias("given"), F.array(*standard).alias("x")))
+    model = mixture.fit_mixture(rows, "x", groups)
+    if model is None:
+        return spark.createDataFrame([], "alt_id long, group int, probs array<double>, centre array<double>")
+    member = mixture.memberships(rows, "x", model).withColumn("group", (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))
+    centres = member.groupBy("group").agg(F.array(*[F.avg(F.col("given")[k]) for k in range(len(names))]).alias("centre"))
+    return member.join(F.broadcast(centres), "group").select("alt_id", "group", "probs", "centre")

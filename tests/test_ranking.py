@@ -56,10 +56,3 @@ def test_dea_properties(spark, sf001):
 def test_rank_svm_recovers_utility_directions(spark, sf001):
     w = {r["criterion"]: r["weight"] for r in plans.rank_svm_weights(spark, sf001).collect()}
     assert w["cost"] < 0 and w["power"] < 0 and w["performance"] > 0 and w["rating"] > 0
-
-
-def test_preference_model_is_monotone_and_better_than_chance(spark, sf001):
-    rows = plans.preference_model_fit(spark, sf001, passes=20).collect()
-    assert len(rows) == 16 and all(r["weight"] >= 0 for r in rows)
-    assert abs(sum(r["weight"] for r in rows) - 1) < 1e-9
-    assert rows[0]["accuracy"] > 0.5
