@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,17 @@ from pyspark.sql import functions as F
 from tessera.functions.scans import chunked_running
 
 
+def select_columns(df: DataFrame, pattern: str | None = None, types: Sequence[str] | None = None, drop: bool = False) -> DataFrame:
+    """Columns whose name holds a match of ``pattern`` and whose type is one of ``types`` (``double``, ``array`` ...).
+
+    A condition that is None always holds.  With ``drop`` these columns go and the others stay.
+    """
+    def wanted(field) -> bool:
+        return (pattern is None or re.search(pattern, field.name) is not None) and (types is None or field.dataType.typeName() in types)
+
+    return df.select(*[F.col(f"`{f.name.replace('`', '``')}`") for f in df.schema.fields if wanted(f) != drop])
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: str, value: str, default) -> DataFrame:
     """Left lookup of ``value`` in ``dim`` with a fallback when the key is missing."""
     return df.join(dim.select(on, F.col(value).alias("_v")), on, "left").withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import salary as ops
+from tessera.operators.relational import intersect_keys, select_columns
 from tessera.session import scratch_path
 from tessera.sources.job_offers import contract_ratio, ingest_offers, with_midpoints
 from tessera.sources.sinks import write_table
@@ -95,6 +96,21 @@ def offers_impute_encode(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "seniority_filled", "tech_index", "tech_onehot")
 
 
+def salary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each salary column of each monthly file is empty or zero: which part of the salaries a file leaves out."""
+    rows = read_table(spark, data_dir, "job_offers").distinct()
+    names = select_columns(rows, "^salary_", ["double"]).columns
+    long = rows.unpivot(["source_file"], names, "column_name", "value")
+    stated = F.count(F.when(F.col("value") > 0, 1))
+    return long.groupBy("source_file", "column_name").agg(F.count(F.lit(1)).alias("offers"), (F.count(F.lit(1)) - stated).alias("missing"))
+
+
+def lasting_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers with a salary in both halves of a year: openings that stay hard to fill."""
+    rows = offers(spark, data_dir)
+    return intersect_keys(rows.where("month <= 6"), rows.where("month > 6"), ["offer_id", "year"])
+
+
 _OFFERS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM job_offers),
 m AS (
@@ -131,6 +147,18 @@ SELECT column_name, count(v) AS count, count(*) - count(v) AS missing, avg(v) AS
        max(v) AS max FROM l GROUP BY column_name
 """
 
+SALARY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM job_offers),
+l AS (UNPIVOT (SELECT source_file, coalesce(salary_b2b_min, 0) AS salary_b2b_min, coalesce(salary_b2b_max, 0) AS salary_b2b_max,
+                      coalesce(salary_employment_min, 0) AS salary_employment_min, coalesce(salary_employment_max, 0) AS salary_employment_max FROM d)
+      ON COLUMNS('^salary_') INTO NAME column_name VALUE v)
+SELECT source_file, column_name, count(*) AS offers, count(*) FILTER (WHERE v <= 0) AS missing FROM l GROUP BY ALL
+"""
+
+LASTING_OFFERS_SQL = _OFFERS_SQL + """
+SELECT offer_id, year FROM o GROUP BY ALL HAVING min(month) <= 6 AND max(month) > 6
+"""
+
 TECHNOLOGY_COUNTS_SQL = _OFFERS_SQL + """
 SELECT technology, count(*) AS offers, 100.0 * count(*) / (SELECT count(*) FROM o) AS pct FROM o GROUP BY technology
 """

@@ -1,11 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.scans import time_bucket
-from tessera.operators.relational import asof_join, lookup, union_all
+from tessera.operators.relational import asof_join, lookup, select_columns, union_all
+from tessera.plans import offers, prices
 from tessera.sources.files import file_manifest, read_delimited, read_many
+from tests.oracle import assert_same
 
 
 def test_delimited_with_preamble_and_nulls(spark):
@@ -40,3 +43,17 @@ def test_asof_join_and_lookup(spark):
     dim = spark.createDataFrame([("a", 1)], "k string, c int")
     assert {r["k"]: r["c"] for r in lookup(ev, dim, "k", "c", -1).collect()} == {"a": 1, "b": -1}
     assert union_all(ev.select("k"), up.select("k", "v")).count() == 5
+
+
+def test_columns_by_name_and_type(spark):
+    df = spark.createDataFrame([(1, 2.0, "x", 3.0, [1])], "id long, `pay.min` double, pay_text string, size double, pays array<int>")
+    assert select_columns(df, "^pay").columns == ["pay.min", "pay_text", "pays"]
+    assert select_columns(df, types=["double"]).columns == ["pay.min", "size"]
+    assert select_columns(df, "^pay", ["double", "array"]).first() == (2.0, [1])
+    assert select_columns(df, "^pay", drop=True).columns == ["id", "size"] and select_columns(df, "none").columns == []
+
+
+@pytest.mark.parametrize("job, sql", [(offers.salary_gaps, offers.SALARY_GAPS_SQL), (offers.lasting_offers, offers.LASTING_OFFERS_SQL),
+                                      (prices.symbol_directory, prices.SYMBOL_DIRECTORY_SQL)])
+def test_jobs_match_sql(spark, sf001, duck, job, sql):
+    assert_same(job(spark, sf001), duck, sql)
