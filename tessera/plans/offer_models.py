@@ -6,14 +6,16 @@ import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scans import chunked_index
+from tessera.operators.boosting import boosted_table, combinations, shapley_table, step_index
 from tessera.operators.models import assemble, bins_for, hash_fraction, probabilities, rbf_landmark_features
 from tessera.operators.vectors import knn_join
 from tessera.plans.offers import LEVELS, encoded_offers, offers, seniority_level
+from tessera.session import cut_lineage, scratch_path
 
 KEY = ["offer_id", "year", "month"]
 SEED = 17
@@ -115,29 +117,47 @@ def seniority_ensemble(spark: SparkSession, data_dir: str, folds: int = 2) -> Da
                     _level_name("prediction").alias("stacked")))
 
 
+#: Features of the boosted salary model, as named in its explanations.
+SALARY_FEATURES = ["company_size_filled", "seniority_filled", "tech_index", "location"]
+
+
 def _boost_rows(spark, data_dir) -> DataFrame:
+    """Offers with a salary, split; the company size is the number of the 31 training quantiles that it reaches."""
     d = encoded_offers(spark, data_dir).where(F.col("salary") > 0)
-    return d.withColumn("log_salary", F.log("salary")).withColumn(
-        "tech_ix", F.coalesce(F.col("tech_index"), F.lit(-1)).cast("double"))
+    d = cut_lineage(d.select(*KEY, "split", F.log("salary").alias("log_salary"), "company_size_filled", "seniority_filled",
+                             F.coalesce("tech_index", F.lit(-1)).alias("tech_index"), "location"))
+    steps = d.where("split = 'train'").approxQuantile("company_size_filled", [i / 32 for i in range(1, 32)], 0.001)
+    size = step_index(F.col("company_size_filled"), sorted(set(steps))) if steps else F.lit(0.0)
+    return d.withColumn("company_size_filled", size).fillna("", SALARY_FEATURES)
 
 
-def _boosted(d: DataFrame):
-    """Gradient-boosted trees on residuals from the training mean of log salary (100 rounds, rate 0.1).
-
-    Features are company size, technology, location and seniority; nothing comes from the salary columns.
-    """
-    train = d.where(F.col("split") == "train")
-    coded, feats = assemble(d, ["company_size_filled"], ["location", "seniority_filled", "tech_ix"], train)
-    mean = train.agg(F.avg("log_salary")).first()[0]
-    feats = feats.withColumn("_resid", F.col("log_salary") - F.lit(mean)).cache()
-    model = GBTRegressor(labelCol="_resid", maxIter=100, stepSize=0.1, maxDepth=2, maxBins=bins_for(coded, 512), lossType="squared",
-                         seed=SEED).fit(feats.where(F.col("split") == "train"))
-    return feats, model, mean
+def _boosted(d: DataFrame, cells: DataFrame) -> DataFrame:
+    """Predicted log salary of each of the cells (combinations of features), learned from 'train' (100 rounds, rate 0.1)."""
+    known = d.where("split = 'train'").groupBy(*SALARY_FEATURES).agg(F.count(F.lit(1)).alias("n"), F.avg("log_salary").alias("y"))
+    cells = cut_lineage(cells.join(known, SALARY_FEATURES, "left").fillna(0, ["n"]))
+    return boosted_table(cells, SALARY_FEATURES[:1], SALARY_FEATURES[1:], seed=SEED)
 
 
 def salary_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats, model, mean = _boosted(_boost_rows(spark, data_dir))
-    return model.transform(feats).select(*KEY, "split", "log_salary", (F.col("prediction") + F.lit(mean)).alias("prediction"))
+    """Log salary by boosted trees on company size, seniority, technology and location."""
+    d = _boost_rows(spark, data_dir)
+    model = _boosted(d, d.select(*SALARY_FEATURES).distinct())
+    return d.join(model, SALARY_FEATURES).select(*KEY, "split", "log_salary", "prediction")
+
+
+def salary_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute of a 'test' offer raises or lowers its predicted log salary (exact Shapley values).
+
+    The mean absolute contribution of each feature is written as a table beside the other results.
+    """
+    d = _boost_rows(spark, data_dir)
+    model = cut_lineage(_boosted(d, combinations(d, SALARY_FEATURES)))
+    test = d.where("split = 'test'")
+    parts = shapley_table(model, test, SALARY_FEATURES)
+    out = cut_lineage(test.join(model, SALARY_FEATURES).join(parts, SALARY_FEATURES).select(*KEY, "feature", "prediction", "contribution"))
+    out.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_contribution")).write.parquet(
+        scratch_path(spark, "salary-contributions"))
+    return out
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, buckets: int = 16) -> DataFrame:
@@ -147,36 +167,30 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     of the row holding the same rank under a second seeded hash order.  All
     (feature, repeat) copies are scored together in one job.
     """
-    feats, model, mean = _boosted(_boost_rows(spark, data_dir))
-    cols = ["salary", "company_size_filled", "tech_ix", "location_ix", "seniority_filled_ix"]
-    test = feats.where(F.col("split") == "test").select(*KEY, "log_salary", *cols).cache()
-    from pyspark.ml.feature import VectorAssembler
-    va = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
+    d = _boost_rows(spark, data_dir)
+    model = _boosted(d, combinations(d, SALARY_FEATURES))
+    test = d.where("split = 'test'")
     ids = [F.col(k) for k in KEY]
-    tags = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"))
-                               for c in cols for r in range(repeats)]))
-    t = test.select("*", tags.alias("_t")).select("*", "_t.feature", "_t.repeat").drop("_t")
+    tags = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(r).alias("repeat"))
+                              for c in SALARY_FEATURES for r in range(repeats)]))
+    t = test.select("*", tags)
     tag = [F.lit(SEED), F.col("feature"), F.col("repeat")]
     t = t.withColumn("_b", F.pmod(F.xxhash64(*tag, F.lit("bucket"), *ids), F.lit(buckets)))
     part = ["feature", "repeat", "_b"]
     a = t.withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64(*tag, F.lit("a"), *ids), *KEY)))
     v = t.select(*part, F.row_number().over(Window.partitionBy(*part).orderBy(F.xxhash64(*tag, F.lit("b"), *ids), *KEY)).alias("_r"),
-                 F.struct(*cols).alias("_v"))
+                 F.struct(*SALARY_FEATURES).alias("_v"))
     shuffled = a.join(v, [*part, "_r"])
-    for c in cols:
+    for c in SALARY_FEATURES:
         shuffled = shuffled.withColumn(c, F.when(F.col("feature") == c, F.col(f"_v.{c}")).otherwise(F.col(c)))
-    shuffled = shuffled.select("feature", "repeat", "log_salary", *cols)
-    base = test.select(F.lit(None).cast("string").alias("feature"), F.lit(-1).alias("repeat"), "log_salary", *cols)
-    allc = base.unionByName(shuffled)
-    pred = model.transform(va.transform(allc)).withColumn("_e", (F.col("prediction") + F.lit(mean) - F.col("log_salary")) ** 2)
-    var = test.agg(F.var_pop("log_salary").alias("_v"))
-    r2 = (pred.groupBy("feature", "repeat").agg(F.avg("_e").alias("_mse")).crossJoin(F.broadcast(var))
-          .withColumn("r2", 1 - F.col("_mse") / F.col("_v")))
-    base_r2 = r2.where(F.col("feature").isNull()).select(F.col("r2").alias("_base"))
-    drops = r2.where(F.col("feature").isNotNull()).crossJoin(F.broadcast(base_r2)).withColumn(
-        "r2_drop", F.col("_base") - F.col("r2"))
-    return drops.groupBy("feature").agg(F.avg("r2_drop").alias("mean_r2_drop"), F.stddev_samp("r2_drop").alias("std_r2_drop"),
-                                        F.count(F.lit(1)).alias("repeats"))
+    base = test.select(F.lit("").alias("feature"), F.lit(-1).alias("repeat"), "log_salary", *SALARY_FEATURES)
+    scored = base.unionByName(shuffled.select(*base.columns)).join(model, SALARY_FEATURES)
+    r2 = 1 - F.avg((F.col("prediction") - F.col("log_salary")) ** 2) / F.var_pop("log_salary")
+    scores = cut_lineage(scored.groupBy("feature", "repeat").agg(r2.alias("r2")))
+    whole = scores.where("repeat = -1").select(F.col("r2").alias("whole"))
+    drop = F.col("whole") - F.col("r2")
+    return scores.where("repeat >= 0").crossJoin(F.broadcast(whole)).groupBy("feature").agg(
+        F.avg(drop).alias("mean_r2_drop"), F.stddev_samp(drop).alias("std_r2_drop"), F.count(F.lit(1)).alias("repeats"))
 
 
 def _svm_rows(spark, data_dir) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ws_tokens
-from tessera.operators.labelling import gold_label
+from tessera.operators.labelling import ABSTAIN, dawid_skene, gold_label, rule_votes
 from tessera.operators.models import hash_fraction
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
@@ -29,11 +29,11 @@ def split_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.withColumn("split", split).withColumn("tokens", ws_tokens(F.lower(F.col("text"))))
 
 
-def _text_model(train: DataFrame, kind: str = "lr", features: int = FEATURES):
+def _text_model(train: DataFrame, kind: str = "lr", features: int = FEATURES, weight: str = ""):
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features)
     if kind == "lr":
         stages = [tf, IDF(inputCol="tf", outputCol="features"),
-                  LogisticRegression(labelCol="gold_d", maxIter=100, regParam=0.01)]
+                  LogisticRegression(labelCol="gold_d", maxIter=100, regParam=0.01, weightCol=weight)]
     elif kind == "nb":
         stages = [HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
                   NaiveBayes(labelCol="gold_d", modelType="multinomial", smoothing=1.0)]
@@ -59,6 +59,26 @@ def spam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir).select("msg_id", "split", "p_spam")
 
 
+def rule_taught_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A spam classifier that learns from labelling rules alone; messages with gold labels are its 'test' side.
+
+    The rules' votes are combined into a spam probability by their estimated reliabilities.  Each
+    'train' message counts as spam with this probability and as ham with the rest.  Without any
+    'train' message every p_spam is 0.5.
+    """
+    m = read_table(spark, data_dir, "messages").select("msg_id", rule_votes(F.col("text")).alias("votes"), gold_label(F.col("label")).alias("gold"),
+                                                       ws_tokens(F.lower(F.col("text"))).alias("tokens"))
+    voted = F.exists("votes", lambda v: v != ABSTAIN)
+    d = cut_lineage(m.withColumn("split", F.when(F.col("gold").isNotNull(), "test").when(voted, "train").otherwise("rest")).drop("gold"))
+    train = d.where("split = 'train'")
+    if train.isEmpty():
+        return d.select("msg_id", "split", F.lit(0.5).alias("p_spam"))
+    sides = F.inline(F.array(F.struct(F.lit(1).alias("gold"), F.col("p_spam").alias("weight")),
+                             F.struct(F.lit(0).alias("gold"), (1 - F.col("p_spam")).alias("weight"))))
+    taught = cut_lineage(dawid_skene(train).select("tokens", sides))
+    return _p_spam(_text_model(taught, weight="weight"), d).select("msg_id", "split", "p_spam")
+
+
 def uncertainty_scores(p: Column) -> dict[str, Column]:
     ent = -(F.when(p > 0, p * F.log(p)).otherwise(0.0) + F.when(p < 1, (1 - p) * F.log(1 - p)).otherwise(0.0))
     return {"least_confident": 1 - F.greatest(p, 1 - p), "margin": -F.abs(2 * p - 1), "entropy": ent}

@@ -66,4 +66,4 @@ def test_ensemble_laws_and_importance(spark, sf001):
     best = max(_acc(members, "tree_pred", "seniority"), _acc(members, "forest_pred", "seniority"))
     assert _acc(t, "stacked", "seniority") >= best - 0.02 - 0.05
     imp = plans.permutation_importance(spark, sf001).collect()
-    assert len(imp) == 5 and all(r["repeats"] == 10 for r in imp)
+    assert len(imp) == 4 and all(r["repeats"] == 10 for r in imp)

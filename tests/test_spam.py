@@ -1,7 +1,12 @@
+import os
+
 from pyspark.sql import functions as F
 
+from tessera.operators.labelling import gold_label, score_curves
 from tessera.plans import spam as plans
 from tessera.plans.messages import _messages
+from tessera.sources.tables import read_table
+from tests.conftest import data_root
 
 
 def test_spam_classifier_quality(spark, sf001):
@@ -43,3 +48,14 @@ def test_active_learning_and_behaviour(spark, sf001):
     assert len(curve) == 6
     b = {r["test"]: r for r in plans.behaviour_tests(spark, sf001).collect()}
     assert set(b) == {"template", "invariance", "directional"}
+
+
+def test_rules_teach_a_classifier(spark):
+    d = plans.rule_taught_classifier(spark, os.path.join(data_root(), "sf0.1")).cache()
+    gold = read_table(spark, os.path.join(data_root(), "sf0.1"), "messages").select("msg_id", "text", gold_label(F.col("label")).alias("gold"))
+    test = d.where("split = 'test'").join(gold, "msg_id")
+    right = test.agg(F.avg(((F.col("p_spam") >= 0.5).cast("int") == F.col("gold")).cast("double"))).first()[0]
+    area = score_curves(test, "p_spam", "gold").first()["auc"]
+    assert right >= 0.8 and area >= 0.88, (right, area)
+    same = d.join(gold, "msg_id").groupBy("text").agg((F.max("p_spam") - F.min("p_spam")).alias("gap"))
+    assert same.agg(F.max("gap")).first()[0] < 1e-12
