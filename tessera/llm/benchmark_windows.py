@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +144,14 @@ class Items:
         return [(item, start, size, s) for item, (s, start, size) in sorted(best.items())]
 
 
+def _passes(items: DataFrame) -> Iterator[list[tuple]]:
+    """The benchmark's (id, text) rows in groups of ``ITEMS_PER_PASS``; one empty group if there are none."""
+    rows, first = items.toLocalIterator(), True
+    while (held := [tuple(row) for row in islice(rows, ITEMS_PER_PASS)]) or first:
+        yield held
+        first = False
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text: str = "text", shingle: int = SHINGLE, least: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """doc_id, item_id, first_word, n_words and similarity of every benchmark passage in the documents.
@@ -172,14 +181,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     from pyspark.sql.types import _parse_datatype_string
 
     out = to_arrow_schema(_parse_datatype_string(schema))
-    result, held = None, []
-    for row in items.toLocalIterator():
-        held.append(tuple(row))
-        if len(held) == ITEMS_PER_PASS:
-            result = one_pass(held) if result is None else result.unionByName(one_pass(held))
-            held = []
-    if held or result is None:
-        result = one_pass(held) if result is None else result.unionByName(one_pass(held))
+    result = None
+    for held in _passes(items):
+        found = one_pass(held)
+        result = found if result is None else result.unionByName(found)
     return result
 
 
@@ -189,5 +194,21 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    return docs.join(find_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark passage, otherwise unchanged.
+
+    Each row is judged by its own text, so null and repeated ids do not matter, and no row is
+    moved.  Null and empty texts stay; an empty table stays empty.
+    """
+    at = docs.columns.index("text")
+
+    def clean(rows: DataFrame, held: list[tuple]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = Items(held, SHINGLE, RADIUS)
+            for batch in batches:
+                yield batch.filter(pa.array([not index.passages(text.as_py() or "", SIMILARITY) for text in batch.column(at)], pa.bool_()))
+
+        return rows.mapInArrow(run, docs.schema)
+
+    for held in _passes(benchmark.select("item_id", "text")):
+        docs = clean(docs, held)
+    return docs

@@ -169,6 +169,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the least id."""
-    stay = link_documents(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group, the first in the order of the table.
+
+    Rows are told apart by place, not by id: of repeated rows one stays, and a row without an id is
+    kept or dropped like any other.  Null, empty and blank texts are one group.  An empty table stays empty.
+    """
+    rows, key = Workspace(docs.sparkSession, "first").numbered(docs)
+    stay = link_documents(rows, key).where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
+    return rows.join(stay, key, "left_semi").select(*docs.columns)

@@ -147,7 +147,12 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, from not at all to three times."""
-    extra = "_" * (1 + max(map(len, docs.columns)))  # longer than any column name, so it clashes with none
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1).cast("long"), "copies").alias(extra))
-    return docs.join(copies, "doc_id").withColumn(extra, F.explode(extra)).select(*docs.columns)
+    """The mixed corpus: every document as often as the mix takes it, from not at all to three times.
+
+    Each row is mixed on its own, also where ids are null or repeated.  Null, empty and blank texts
+    have no words and are repeated at the rate of their source.  An empty table stays empty.
+    """
+    rows, key = Workspace(docs.sparkSession, "mixed").numbered(docs)
+    copies = mix_sources(rows, id_col=key).where("copies > 0").select(
+        F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias(f"{key}_")).select(key)
+    return rows.join(copies, key).select(*docs.columns)

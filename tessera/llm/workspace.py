@@ -29,6 +29,14 @@ class Workspace:
         self._made.add(table)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def numbered(self, rows: DataFrame, table: str = "numbered") -> tuple[DataFrame, str]:
+        """The rows with a number of their own, and its column's name, which clashes with no other.
+
+        Ids may be null or repeated; these numbers are not.  They are saved, so retries agree.
+        """
+        key = "_" * (1 + max(map(len, rows.columns)))
+        return self.save(rows.withColumn(key, F.monotonically_increasing_id()), table), key
+
     def drop(self, table: str) -> None:
         """Delete a table that this workspace saved."""
         if table in self._made:
