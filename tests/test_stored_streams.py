@@ -20,7 +20,7 @@ def folders(spark, sf0001, tmp_path_factory):
     return out
 
 
-@pytest.mark.parametrize("job", [prices.price_bars_stream])
+@pytest.mark.parametrize("job", [prices.price_bars_stream, prices.price_range_alerts_stream])
 def test_a_folder_gives_the_rows_of_a_file(spark, sf0001, folders, job):
     whole = rows_of_spark(job(spark, sf0001))
     assert whole and rows_of_spark(job(spark, folders)) == whole
