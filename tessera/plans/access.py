@@ -9,7 +9,7 @@ from tessera.functions.scans import chunked_running, time_bucket
 from tessera.operators import alerts
 from tessera.session import ensure_utc, scratch_path
 from tessera.sources.access_log import REQUEST_COLS, parse_access_log as parse
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_table
 from tessera.streaming import access as stream
 from tessera.streaming.closing import closable, run_to_end
 
@@ -41,7 +41,7 @@ def access_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the alert stream over the stored log to its end and read the folder that it writes."""
     ensure_utc(spark)
     out = scratch_path(spark, "access-alerts")
-    lines = closable(stream.line_stream(spark, data_dir, glob="access_log.parquet"), f"{out}/closing")
+    lines = closable(stream_table(spark, data_dir, "access_log", "line string"), f"{out}/closing")
     run_to_end(spark, lambda: stream.start_alert_stream(lines, f"{out}/alerts", f"{out}/checkpoint"), f"{out}/closing",
                (stream.CLOSING_LINE,), "line string")
     return spark.read.schema(stream.OUTPUT_SCHEMA).parquet(f"{out}/alerts")
