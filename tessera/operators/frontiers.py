@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.simplex import minimize
+from tessera.session import spread
+
+_EPS = 1e-11
 
 
 def _fronts(values: np.ndarray) -> np.ndarray:
@@ -50,37 +53,85 @@ def pareto_fronts(alts: DataFrame, objectives: Sequence[tuple[str, float]], key:
     return alts.select(key, by, *cols).groupBy(by).applyInPandas(per_segment, out_schema)
 
 
-def _efficiency(x: np.ndarray, y: np.ndarray, u: int, exclude_self: bool):
-    """Least theta with a non-negative peer mix using <= theta * inputs and giving >= outputs."""
-    peers = np.array([k for k in range(len(x)) if not (exclude_self and k == u)], dtype=int)
-    n_in, n_out, n = x.shape[1], y.shape[1], len(peers)
-    # columns: theta, lambda_k, input slacks, output surpluses
-    a = np.zeros((n_in + n_out, 1 + n + n_in + n_out))
-    b = np.zeros(n_in + n_out)
-    a[:n_in, 0] = -x[u]
-    a[:n_in, 1:1 + n] = x[peers].T
-    a[:n_in, 1 + n:1 + n + n_in] = np.eye(n_in)
-    a[n_in:, 1:1 + n] = y[peers].T
-    a[n_in:, 1 + n + n_in:] = -np.eye(n_out)
-    b[n_in:] = y[u]
-    c = np.zeros(a.shape[1])
-    c[0] = 1.0
-    res = minimize(c, a, b)
-    if res is None:
-        return None, None, None
-    theta, sol, duals = res
-    # multipliers of the dual (ratio) form: input weights v, output weights u
-    weights = np.concatenate([-duals[:n_in], duals[n_in:]])
-    return theta, dict(zip(peers.tolist(), sol[1:1 + n].tolist())), weights
+def _weight_sets(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The extreme weight sets (inputs, then outputs) that score no unit above 1, and the units that bound them.
+
+    Starts from one weight at a time and cuts the cone of weights by the unit that breaks the
+    limit most, until none does.  Few units ever cut, so the work grows with the units, not with their pairs.
+    """
+    cuts = np.hstack([x, -y])
+    cuts = cuts / np.abs(cuts).sum(axis=1, keepdims=True)
+    rays = np.eye(cuts.shape[1])
+    touches = rays == 0  # by ray: the weights that are zero, then the cuts that it lies on
+    slack = rays @ cuts.T
+    bounding = []
+    while slack.size and slack.min() < -_EPS:
+        k = int(slack.min(axis=0).argmin())
+        bounding.append(k)
+        s = slack[:, k]
+        i, j = (m.ravel() for m in np.meshgrid(np.flatnonzero(s > _EPS), np.flatnonzero(s < -_EPS), indexing="ij"))
+        shared = touches[i] & touches[j]
+        # two rays span an edge of the cone if no third one touches all that both touch
+        held = shared.astype(np.float32) @ touches.T.astype(np.float32) == shared.sum(axis=1)[:, None]
+        edge = held.sum(axis=1) == 2
+        i, j, shared = i[edge], j[edge], shared[edge]
+        new = s[i, None] * rays[j] - s[j, None] * rays[i]
+        new /= new.sum(axis=1, keepdims=True)
+        new_slack = new @ cuts.T
+        new_slack[:, k] = 0.0
+        keep = s >= -_EPS
+        touches = np.vstack([np.column_stack([touches[keep], s[keep] <= _EPS]),
+                             np.column_stack([shared, np.ones(len(new), dtype=bool)])])
+        rays, slack = np.vstack([rays[keep], new]), np.vstack([slack[keep], new_slack])
+    return rays[np.lexsort(rays.round(9).T)], np.array(bounding, dtype=int)
+
+
+def _scores(rays: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weighted outputs over weighted inputs, by weight set and unit; infinite where outputs need no input."""
+    cost, gain = rays[:, :x.shape[1]] @ x.T, rays[:, x.shape[1]:] @ y.T
+    return np.divide(gain, cost, out=np.where(gain > 0, np.inf, 0.0), where=cost > 0)
+
+
+def _super_scores(x: np.ndarray, y: np.ndarray, bounding: np.ndarray) -> np.ndarray:
+    """For each bounding unit, its best score when it does not bound the weights itself."""
+    rest = np.setdiff1d(np.arange(len(x)), bounding)
+    # without one of them, only the others and those that bound the rest can matter
+    near = np.concatenate([bounding, rest[_weight_sets(x[rest], y[rest])[1]]])
+    out = np.empty(len(bounding))
+    for n, u in enumerate(bounding):
+        others = near[near != u]
+        out[n] = _scores(_weight_sets(x[others], y[others])[0], x[u:u + 1], y[u:u + 1]).max()
+    return out
+
+
+def _peer_mix(ray: np.ndarray, x: np.ndarray, y: np.ndarray, units: np.ndarray, theta: np.ndarray, bounding: np.ndarray):
+    """Peers and their weights (unit x peer) for units whose best weight set is ``ray``.
+
+    Only units that score 1 under it can be peers, and only measures with weight zero can have slack.
+    """
+    peers = bounding[_scores(ray[None], x[bounding], y[bounding])[0] > 1 - 1e-9]
+    n_in = x.shape[1]
+    free = np.flatnonzero(ray <= _EPS)
+    slack = np.zeros((len(ray), len(free)))
+    slack[free, np.arange(len(free))] = np.where(free < n_in, 1.0, -1.0)
+    a = np.hstack([np.hstack([x[peers], y[peers]]).T, slack])
+    b = np.hstack([x[units] * theta[:, None], y[units]]).T
+    mix = np.linalg.lstsq(a, b, rcond=None)[0]
+    for n in np.flatnonzero((mix < -1e-9 * (1 + np.abs(mix).max(axis=0, initial=0.0))).any(axis=0)):  # more peers than needed
+        found = minimize(np.ones(a.shape[1]), a, b[:, n])
+        if found is not None:
+            mix[:, n] = found[1]
+    return peers, mix[:len(peers)].T
 
 
 def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str = "alt_id",
         by: str = "segment") -> DataFrame:
     """CCR input-oriented efficiency, super-efficiency, peer weights and cross-efficiency.
 
-    Each unit's optimal multipliers (the LP duals) score every unit of its
-    segment; cross-efficiency is a unit's mean score over all those multiplier
-    sets, its own included, computed as one NumPy ratio matrix per segment.
+    A unit's efficiency is its best score under any multipliers that score no unit of its segment above 1.
+    The best is reached at an extreme multiplier set.  There are few of these and many units share each, so
+    they are listed once per segment.  Cross-efficiency is a unit's mean score over the optimal sets of all
+    units, its own included; a unit with several takes the first in the order of the weights.
     """
     schema = (f"{key} long, {by} string, efficiency double, super_efficiency double, "
               f"peers array<struct<peer_id:long,weight:double>>, multipliers array<double>, "
@@ -89,23 +140,29 @@ def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str
     def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[list(inputs)].to_numpy(dtype=float)
         y = pdf[list(outputs)].to_numpy(dtype=float)
+        in_scale, out_scale = x.mean(axis=0), y.mean(axis=0)
+        x, y = x / in_scale, y / out_scale
         ids = pdf[key].astype("int64").to_numpy()
-        eff, sup, peers, mult = [], [], [], []
-        for u in range(len(pdf)):
-            theta, lam, w = _efficiency(x, y, u, False)
-            eff.append(min(theta, 1.0) if theta is not None else None)
-            peers.append([{"peer_id": int(ids[k]), "weight": float(v)} for k, v in (lam or {}).items() if v > 1e-12])
-            mult.append(w)
-            s, _, _ = _efficiency(x, y, u, True)
-            sup.append(s)
-        m = np.array(mult)
-        v, uo = m[:, :x.shape[1]], m[:, x.shape[1]:]
-        scores = (uo @ y.T) / (v @ x.T)
-        cross = scores.mean(axis=0)
-        return pd.DataFrame({key: ids, by: pdf[by], "efficiency": eff, "super_efficiency": sup, "peers": peers,
-                             "multipliers": [list(map(float, r)) for r in m], "cross_efficiency": cross})
-
-    return alts.select(key, by, *inputs, *outputs).groupBy(by).applyInPandas(per_segment, schema)
+        rays, bounding = _weight_sets(x, y)
+        scores = _scores(rays, x, y)
+        theta = scores.max(axis=0)
+        best = (scores >= theta - 1e-9).argmax(axis=0)
+        eff = np.minimum(theta, 1.0)
+        sup = eff.copy()
+        sup[bounding] = _super_scores(x, y, bounding)
+        cross = np.bincount(best, minlength=len(rays)) @ scores / len(x)
+        peers = [[{"peer_id": int(i), "weight": 1.0}] for i in ids]
+        below = eff < 1 - 1e-9
+        for r in np.unique(best[below]):
+            units = np.flatnonzero(below & (best == r))
+            who, mix = _peer_mix(rays[r], x, y, units, eff[units], bounding)
+            for u, row in zip(units, mix):
+                peers[u] = [{"peer_id": int(ids[k]), "weight": float(v)} for k, v in zip(who, row) if v > 1e-12]
+        mult = rays[best] / (rays[best][:, :len(inputs)] * x).sum(axis=1, keepdims=True) / np.concatenate([in_scale, out_scale])
+        return pd.DataFrame({key: ids, by: pdf[by], "efficiency": eff, "super_efficiency": np.where(np.isfinite(sup), sup, None),
+                             "peers": peers, "multipliers": mult.tolist(), "cross_efficiency": cross})
+
+    return spread(alts.select(key, by, *inputs, *outputs), by).groupBy(by).applyInPandas(per_segment, schema)
 
 
 def dea_targets(scores: DataFrame, alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str],

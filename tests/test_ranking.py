@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.simplex import minimize
+from tessera.operators import frontiers
 from tessera.plans import ranking as plans
 from tests.oracle import assert_same
 
@@ -56,3 +58,25 @@ def test_dea_properties(spark, sf001):
 def test_rank_svm_recovers_utility_directions(spark, sf001):
     w = {r["criterion"]: r["weight"] for r in plans.rank_svm_weights(spark, sf001).collect()}
     assert w["cost"] < 0 and w["power"] < 0 and w["performance"] > 0 and w["rating"] > 0
+
+
+def test_efficiency_of_a_large_segment(spark):
+    """Scores do not depend on the order of rows, and 20,000 units take seconds, not hours."""
+    rng = np.random.default_rng(5)
+    x, y = rng.lognormal(size=(2, 20000, 2))
+    units = pd.DataFrame({"alt_id": range(20000), "segment": "s", "cost": x[:, 0], "power": x[:, 1], "performance": y[:, 0], "rating": y[:, 1]})
+    got = [frontiers.dea(spark.createDataFrame(u), ["cost", "power"], ["performance", "rating"]).toPandas().set_index("alt_id").sort_index()
+           for u in (units, units.sample(frac=1, random_state=1))]
+    assert np.allclose(got[0]["cross_efficiency"], got[1]["cross_efficiency"], atol=1e-9)
+    best = got[0].index[got[0]["efficiency"] > 1 - 1e-9].to_numpy()
+    for u in (0, 1, int(best[0])):
+        peers = np.append(best[best != u], u) if u not in best else best
+        a = np.zeros((4, 5 + len(peers)))
+        a[:2, 0], a[:2, 1:-4], a[2:, 1:-4] = -x[u], x[peers].T, y[peers].T
+        a[:, -4:] = np.diag([1.0, 1.0, -1.0, -1.0])
+        least = minimize(np.eye(a.shape[1])[0], a, np.concatenate([np.zeros(2), y[u]]))[0]
+        row = got[0].loc[u]
+        assert abs(row["efficiency"] - least) < 1e-9
+        mix = {p["peer_id"]: p["weight"] for p in row["peers"]}
+        made = sum(w * np.concatenate([x[p], y[p]]) for p, w in mix.items())
+        assert (made[:2] <= least * x[u] * (1 + 1e-9)).all() and (made[2:] >= y[u] * (1 - 1e-9)).all()
