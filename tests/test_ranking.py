@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.simplex import minimize
-from tessera.operators import frontiers
+from tessera.operators import frontiers, ranking
 from tessera.plans import ranking as plans
 from tests.oracle import assert_same
 
@@ -80,3 +80,11 @@ def test_efficiency_of_a_large_segment(spark):
         mix = {p["peer_id"]: p["weight"] for p in row["peers"]}
         made = sum(w * np.concatenate([x[p], y[p]]) for p, w in mix.items())
         assert (made[:2] <= least * x[u] * (1 + 1e-9)).all() and (made[2:] >= y[u] * (1 - 1e-9)).all()
+
+
+def test_transitive_reduction_forms_no_paths(spark):
+    chain = spark.createDataFrame([(a, b, s) for s, o in (("s", 0), ("t", 100)) for a in range(o, o + 40) for b in range(a + 1, o + 40)],
+                                  "a_id long, b_id long, segment string")
+    kept = ranking.transitive_reduction(chain)
+    assert sorted((r["a_id"], r["b_id"]) for r in kept.collect()) == [(a, a + 1) for o in (0, 100) for a in range(o, o + 39)]
+    assert "Join" not in kept._jdf.queryExecution().toString()
