@@ -1,13 +1,13 @@
 """Per-segment frontier analysis: Pareto fronts and input-oriented DEA efficiency.
 
-Both need every member of a segment at once, so they run as grouped pandas
-functions over (segment) groups, which the data keeps to a few hundred rows;
-the work inside is vectorized NumPy.
+Both need every member of a segment at once.  Fronts run as a grouped pandas function
+over segments, which the data keeps to a few hundred rows; efficiency takes whole
+segments by the thousand rows, so that small ones share each NumPy step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from tessera.functions.simplex import minimize
 from tessera.session import spread
 
 _EPS = 1e-11
+_BLOCK = 1_000_000  # pairs of a weight set and a unit compared at a time
 
 
 def _fronts(values: np.ndarray) -> np.ndarray:
@@ -53,75 +54,165 @@ def pareto_fronts(alts: DataFrame, objectives: Sequence[tuple[str, float]], key:
     return alts.select(key, by, *cols).groupBy(by).applyInPandas(per_segment, out_schema)
 
 
-def _weight_sets(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The extreme weight sets (inputs, then outputs) that score no unit above 1, and the units that bound them.
+def _matches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (in a, in b) of all pairs of equal values; ``b`` is sorted."""
+    low = np.searchsorted(b, a)
+    n = np.searchsorted(b, a, side="right") - low
+    i = np.repeat(np.arange(len(a)), n)
+    return i, np.arange(len(i)) + np.repeat(low - np.cumsum(n) + n, n)
 
-    Starts from one weight at a time and cuts the cone of weights by the unit that breaks the
-    limit most, until none does.  Few units ever cut, so the work grows with the units, not with their pairs.
+
+def _worst_cuts(rays: np.ndarray, owner: np.ndarray, cuts: np.ndarray, cut_owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By ray: the least slack that any cut of its owner leaves it, and the first cut that does so."""
+    least, at = np.zeros(len(rays)), np.full(len(rays), -1)
+    ends = np.cumsum(np.searchsorted(cut_owner, owner, side="right") - np.searchsorted(cut_owner, owner))
+    for part in np.split(np.arange(len(rays)), np.flatnonzero(np.diff(ends // _BLOCK)) + 1):
+        i, k = _matches(owner[part], cut_owner)
+        if len(i):
+            slack = sum(rays[part, c][i] * cuts[k, c] for c in range(cuts.shape[1]))
+            first = np.flatnonzero(np.diff(i, prepend=-1))
+            low = np.minimum.reduceat(slack, first)
+            n = np.diff(first, append=len(i))
+            met = part[i[first]]
+            least[met], at[met] = low, np.minimum.reduceat(np.where(slack == np.repeat(low, n), k, len(cuts)), first)
+    return least, at
+
+
+def _weight_sets(x: np.ndarray, y: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By owner (0 to ``owners`` - 1, sorted), the extreme weight sets (inputs, then outputs) that score none of its units above 1.
+
+    Returns the sets, their owners, and the units that bound them.  Each owner starts from one weight at a time
+    and cuts the cone of weights by the unit that breaks the limit most, until none does.  Few units ever cut, so
+    the work grows with the units, not with their pairs.  All owners take a step together.
     """
     cuts = np.hstack([x, -y])
     cuts = cuts / np.abs(cuts).sum(axis=1, keepdims=True)
-    rays = np.eye(cuts.shape[1])
+    d = cuts.shape[1]
+    rays, of = np.tile(np.eye(d), (owners, 1)), np.repeat(np.arange(owners), d)
     touches = rays == 0  # by ray: the weights that are zero, then the cuts that it lies on
-    slack = rays @ cuts.T
-    bounding = []
-    while slack.size and slack.min() < -_EPS:
-        k = int(slack.min(axis=0).argmin())
-        bounding.append(k)
-        s = slack[:, k]
-        i, j = (m.ravel() for m in np.meshgrid(np.flatnonzero(s > _EPS), np.flatnonzero(s < -_EPS), indexing="ij"))
-        shared = touches[i] & touches[j]
+    least, worst = _worst_cuts(rays, of, cuts, owner)
+    done, bounding = [], []
+    while True:
+        bad = np.flatnonzero(least < -_EPS)
+        bad = bad[np.lexsort((worst[bad], least[bad], of[bad]))]
+        cut_owners, at = np.unique(of[bad], return_index=True)
+        cut = np.full(owners, -1)
+        cut[cut_owners] = worst[bad[at]]
+        live = cut[of] >= 0
+        done.append((rays[~live], of[~live]))
+        if not live.any():
+            break
+        bounding.append(cut[cut_owners])
+        rays, of, touches, least, worst = (v[live] for v in (rays, of, touches, least, worst))
+        s = (rays * cuts[cut[of]]).sum(axis=1)
+        above, below = np.flatnonzero(s > _EPS), np.flatnonzero(s < -_EPS)
+        i, j = _matches(of[above], of[below])
+        i, j = above[i], below[j]
         # two rays span an edge of the cone if no third one touches all that both touch
-        held = shared.astype(np.float32) @ touches.T.astype(np.float32) == shared.sum(axis=1)[:, None]
-        edge = held.sum(axis=1) == 2
-        i, j, shared = i[edge], j[edge], shared[edge]
+        bits = np.packbits(touches, axis=1)
+        shared = bits[i] & bits[j]
+        near = np.bitwise_count(shared).sum(axis=1) >= d - 2
+        i, j, shared = i[near], j[near], shared[near]
+        edge = np.zeros(len(i), dtype=bool)
+        order = np.argsort(of[i], kind="stable")
+        for part in np.array_split(order, 1 + len(order) * bits.shape[1] // 4096):
+            pair, ray = _matches(of[i[part]], of)
+            held = (shared[part][pair] & ~bits[ray] == 0).all(axis=1)
+            edge[part] = np.bincount(pair[held], minlength=len(part)) == 2
+        i, j = i[edge], j[edge]
         new = s[i, None] * rays[j] - s[j, None] * rays[i]
         new /= new.sum(axis=1, keepdims=True)
-        new_slack = new @ cuts.T
-        new_slack[:, k] = 0.0
         keep = s >= -_EPS
         touches = np.vstack([np.column_stack([touches[keep], s[keep] <= _EPS]),
-                             np.column_stack([shared, np.ones(len(new), dtype=bool)])])
-        rays, slack = np.vstack([rays[keep], new]), np.vstack([slack[keep], new_slack])
-    return rays[np.lexsort(rays.round(9).T)], np.array(bounding, dtype=int)
+                             np.column_stack([touches[i] & touches[j], np.ones(len(new), dtype=bool)])])
+        found = _worst_cuts(new, of[i], cuts, owner)
+        rays, of, least, worst = (np.concatenate(v) for v in ((rays[keep], new), (of[keep], of[i]), (least[keep], found[0]),
+                                                              (worst[keep], found[1])))
+        order = np.argsort(of, kind="stable")
+        rays, of, touches, least, worst = (v[order] for v in (rays, of, touches, least, worst))
+    rays, of = (np.concatenate(v) for v in zip(*done))
+    order = np.lexsort((*rays.round(9).T, of))
+    return rays[order], of[order], np.concatenate([*bounding, np.zeros(0, dtype=int)]).astype(int)
 
 
-def _scores(rays: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weighted outputs over weighted inputs, by weight set and unit; infinite where outputs need no input."""
-    cost, gain = rays[:, :x.shape[1]] @ x.T, rays[:, x.shape[1]:] @ y.T
+def _ratio(gain: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Weighted outputs over weighted inputs; infinite where outputs need no input."""
     return np.divide(gain, cost, out=np.where(gain > 0, np.inf, 0.0), where=cost > 0)
 
 
-def _super_scores(x: np.ndarray, y: np.ndarray, bounding: np.ndarray) -> np.ndarray:
-    """For each bounding unit, its best score when it does not bound the weights itself."""
+def _scores(rays: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The score of each unit under each weight set (weight set x unit)."""
+    return _ratio(rays[:, x.shape[1]:] @ y.T, rays[:, :x.shape[1]] @ x.T)
+
+
+def _super_scores(x: np.ndarray, y: np.ndarray, owner: np.ndarray, owners: int, bounding: np.ndarray) -> np.ndarray:
+    """For each bounding unit, its best score when it does not bound the weights of its owner itself."""
     rest = np.setdiff1d(np.arange(len(x)), bounding)
     # without one of them, only the others and those that bound the rest can matter
-    near = np.concatenate([bounding, rest[_weight_sets(x[rest], y[rest])[1]]])
+    near = np.concatenate([bounding, rest[_weight_sets(x[rest], y[rest], owner[rest], owners)[2]]])
+    near = near[np.argsort(owner[near], kind="stable")]
     out = np.empty(len(bounding))
-    for n, u in enumerate(bounding):
-        others = near[near != u]
-        out[n] = _scores(_weight_sets(x[others], y[others])[0], x[u:u + 1], y[u:u + 1]).max()
+    sizes = np.bincount(owner[near], minlength=owners)[owner[bounding]]
+    for part in np.split(np.arange(len(bounding)), np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK)) + 1):
+        left_out = bounding[part]
+        case, other = _matches(owner[left_out], owner[near])
+        other = near[other]
+        case, other = case[other != left_out[case]], other[other != left_out[case]]
+        rays, of, _ = _weight_sets(x[other], y[other], case, len(part))
+        score = _ratio((rays[:, x.shape[1]:] * y[left_out[of]]).sum(axis=1), (rays[:, :x.shape[1]] * x[left_out[of]]).sum(axis=1))
+        out[part] = np.maximum.reduceat(score, np.searchsorted(of, np.arange(len(part)))) if len(part) else 0.0
     return out
 
 
-def _peer_mix(ray: np.ndarray, x: np.ndarray, y: np.ndarray, units: np.ndarray, theta: np.ndarray, bounding: np.ndarray):
-    """Peers and their weights (unit x peer) for units whose best weight set is ``ray``.
+def _peer_mixes(rays: np.ndarray, best: np.ndarray, x: np.ndarray, y: np.ndarray, owner: np.ndarray, theta: np.ndarray,
+                units: np.ndarray, bounding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Peers of the units and their weights, as columns unit, peer and weight, sorted by unit.
 
-    Only units that score 1 under it can be peers, and only measures with weight zero can have slack.
+    Only units that score 1 under a unit's best weight set can be its peers, and only measures with weight zero can have slack.
     """
-    peers = bounding[_scores(ray[None], x[bounding], y[bounding])[0] > 1 - 1e-9]
     n_in = x.shape[1]
-    free = np.flatnonzero(ray <= _EPS)
-    slack = np.zeros((len(ray), len(free)))
-    slack[free, np.arange(len(free))] = np.where(free < n_in, 1.0, -1.0)
-    a = np.hstack([np.hstack([x[peers], y[peers]]).T, slack])
-    b = np.hstack([x[units] * theta[:, None], y[units]]).T
-    mix = np.linalg.lstsq(a, b, rcond=None)[0]
-    for n in np.flatnonzero((mix < -1e-9 * (1 + np.abs(mix).max(axis=0, initial=0.0))).any(axis=0)):  # more peers than needed
-        found = minimize(np.ones(a.shape[1]), a, b[:, n])
+    used, first, case = np.unique(best[units], return_index=True, return_inverse=True)
+    weights, bounding = rays[used], np.sort(bounding)
+    i, k = _matches(owner[units[first]], owner[bounding])
+    k = bounding[k]
+    tight = _ratio((weights[i, n_in:] * y[k]).sum(axis=1), (weights[i, :n_in] * x[k]).sum(axis=1)) > 1 - 1e-9
+    free, measure = np.nonzero(weights <= _EPS)
+    row = np.concatenate([i[tight], free])
+    order = np.argsort(row, kind="stable")
+    row = row[order]
+    at = np.arange(len(row)) - np.searchsorted(row, row)
+    slack = np.diag(np.where(np.arange(rays.shape[1]) < n_in, 1.0, -1.0))
+    a = np.zeros((len(used), rays.shape[1], at.max(initial=0) + 1))
+    a[row, :, at] = np.vstack([np.hstack([x, y])[k[tight]], slack[measure]])[order]
+    who = np.full((len(used), a.shape[2]), -1)
+    who[row, at] = np.concatenate([k[tight], np.full(len(free), -1)])[order]
+    b = np.hstack([x[units] * theta[units, None], y[units]])
+    mix = (np.linalg.pinv(a)[case] @ b[:, :, None])[:, :, 0]
+    for n in np.flatnonzero((mix < -1e-9 * (1 + np.abs(mix).max(axis=1, initial=0.0))[:, None]).any(axis=1)):  # more peers than needed
+        columns = a[case[n]][:, :np.count_nonzero(row == case[n])]
+        found = minimize(np.ones(columns.shape[1]), columns, b[n])
         if found is not None:
-            mix[:, n] = found[1]
-    return peers, mix[:len(peers)].T
+            mix[n, :columns.shape[1]] = found[1]
+    u, c = np.nonzero((who[case] >= 0) & (mix > 1e-12))
+    return units[u], who[case[u], c], mix[u, c]
+
+
+def _whole_groups(frames: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``by``, cut anew so that no group is in two frames."""
+    held: list[pd.DataFrame] = []
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        group = pd.factorize(pd.concat([*(h[by].iloc[-1:] for h in held[-1:]), pdf[by]]), use_na_sentinel=False)[0]
+        last = (group == group[-1])[-len(pdf):]
+        if held and group[0] != group[-1]:
+            yield pd.concat([*held, pdf[~last]], ignore_index=True)
+            held = []
+        elif not last.all():
+            yield pdf[~last].reset_index(drop=True)
+        held.append(pdf[last])
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str = "alt_id",
@@ -137,32 +228,45 @@ def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str
               f"peers array<struct<peer_id:long,weight:double>>, multipliers array<double>, "
               f"cross_efficiency double")
 
-    def per_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        owner = pd.factorize(pdf[by], use_na_sentinel=False)[0]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        sizes = np.diff(starts, append=len(pdf))
         x = pdf[list(inputs)].to_numpy(dtype=float)
         y = pdf[list(outputs)].to_numpy(dtype=float)
-        in_scale, out_scale = x.mean(axis=0), y.mean(axis=0)
-        x, y = x / in_scale, y / out_scale
+        in_scale, out_scale = (np.add.reduceat(v, starts) / sizes[:, None] for v in (x, y))
+        x, y = x / in_scale[owner], y / out_scale[owner]
         ids = pdf[key].astype("int64").to_numpy()
-        rays, bounding = _weight_sets(x, y)
-        scores = _scores(rays, x, y)
-        theta = scores.max(axis=0)
-        best = (scores >= theta - 1e-9).argmax(axis=0)
-        eff = np.minimum(theta, 1.0)
-        sup = eff.copy()
-        sup[bounding] = _super_scores(x, y, bounding)
-        cross = np.bincount(best, minlength=len(rays)) @ scores / len(x)
+        rays, ray_owner, bounding = _weight_sets(x, y, owner, len(starts))
+        first_ray = np.searchsorted(ray_owner, np.arange(len(starts) + 1))
+        eff, cross, best = np.empty(len(pdf)), np.empty(len(pdf)), np.empty(len(pdf), dtype=int)
+        for g, (start, size) in enumerate(zip(starts, sizes)):
+            own = slice(start, start + size)
+            scores = _scores(rays[first_ray[g]:first_ray[g + 1]], x[own], y[own])
+            theta = scores.max(axis=0)
+            chosen = (scores >= theta - 1e-9).argmax(axis=0)
+            eff[own] = np.minimum(theta, 1.0)
+            best[own] = first_ray[g] + chosen
+            cross[own] = np.bincount(chosen, minlength=len(scores)) @ scores / size
         peers = [[{"peer_id": int(i), "weight": 1.0}] for i in ids]
-        below = eff < 1 - 1e-9
-        for r in np.unique(best[below]):
-            units = np.flatnonzero(below & (best == r))
-            who, mix = _peer_mix(rays[r], x, y, units, eff[units], bounding)
-            for u, row in zip(units, mix):
-                peers[u] = [{"peer_id": int(ids[k]), "weight": float(v)} for k, v in zip(who, row) if v > 1e-12]
-        mult = rays[best] / (rays[best][:, :len(inputs)] * x).sum(axis=1, keepdims=True) / np.concatenate([in_scale, out_scale])
+        below = np.flatnonzero(eff < 1 - 1e-9)
+        for u in below:
+            peers[u] = []
+        for u, k, v in zip(*(c.tolist() for c in _peer_mixes(rays, best, x, y, owner, eff, below, bounding))):
+            peers[u].append({"peer_id": int(ids[k]), "weight": v})
+        sup = eff.copy()
+        sup[bounding] = _super_scores(x, y, owner, len(starts), bounding)
+        weights = rays[best]
+        mult = (weights / (weights[:, :len(inputs)] * x).sum(axis=1, keepdims=True)
+                / np.hstack([in_scale, out_scale])[owner])
         return pd.DataFrame({key: ids, by: pdf[by], "efficiency": eff, "super_efficiency": np.where(np.isfinite(sup), sup, None),
                              "peers": peers, "multipliers": mult.tolist(), "cross_efficiency": cross})
 
-    return spread(alts.select(key, by, *inputs, *outputs), by).groupBy(by).applyInPandas(per_segment, schema)
+    def score_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(score, _whole_groups(frames, by))
+
+    rows = spread(alts.select(key, by, *inputs, *outputs), by).sortWithinPartitions(by, key)
+    return rows.mapInPandas(score_all, schema)
 
 
 def dea_targets(scores: DataFrame, alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str],

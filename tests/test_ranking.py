@@ -88,3 +88,24 @@ def test_transitive_reduction_forms_no_paths(spark):
     kept = ranking.transitive_reduction(chain)
     assert sorted((r["a_id"], r["b_id"]) for r in kept.collect()) == [(a, a + 1) for o in (0, 100) for a in range(o, o + 39)]
     assert "Join" not in kept._jdf.queryExecution().toString()
+
+
+def test_segments_scored_together_keep_their_own_scores(spark):
+    """One step scores many segments, and rows of one segment never meet those of another."""
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(1, 30, size=(2, 300, 2)).astype(float)
+    owner = np.sort(rng.integers(0, 40, 300))
+    rays, of, bounding = frontiers._weight_sets(x, y, owner, 41)  # the last one has no units
+    for g in range(41):
+        own = np.flatnonzero(owner == g)
+        alone, _, bound = frontiers._weight_sets(x[own], y[own], np.zeros(len(own), dtype=int), 1)
+        assert np.allclose(rays[of == g], alone) and set(bounding[owner[bounding] == g]) == set(own[bound])
+
+
+def test_frames_are_cut_between_groups():
+    rows = pd.DataFrame({"g": [None, None, "a", "b", "b", "b", "b", "c", "d", "d"], "n": range(10)})
+    for size in (1, 2, 3, 4, 10):
+        got = list(frontiers._whole_groups((rows[i:i + size] for i in range(0, 10, size)), "g"))
+        assert pd.concat(got)["n"].tolist() == list(range(10))
+        groups = [set(f["g"].fillna("")) for f in got]
+        assert sum(map(len, groups)) == 5
