@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import ws_tokens
 from tessera.operators.labelling import ABSTAIN, dawid_skene, gold_label, rule_votes
 from tessera.operators.models import hash_fraction
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, in_even_tasks
 from tessera.sources.tables import read_table
 
 SEED = 11
@@ -95,9 +95,14 @@ def uncertainty_sample(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     return out
 
 
+def _committee_rows(spark: SparkSession, data_dir: str, rows: int = 40_000) -> DataFrame:
+    """Messages in tasks of bounded size: the tree holds all of its 4,096 features of each row, 16 KB in place of a short text."""
+    return in_even_tasks(split_messages(spark, data_dir).select("msg_id", "split", "gold", "tokens"), rows, "msg_id").cache()
+
+
 def committee_sample(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Vote entropy of three different classifiers on pool messages; consensus is the mean probability."""
-    d = split_messages(spark, data_dir).cache()
+    d = _committee_rows(spark, data_dir)
     train = d.where(F.col("split") == "train")
     members = [_text_model(train, kind) for kind in ("lr", "nb", "tree")]
     pool = d.where(F.col("split") == "pool")
@@ -116,7 +121,7 @@ def committee_sample(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
 
 
 def committee_member_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = split_messages(spark, data_dir).cache()
+    d = _committee_rows(spark, data_dir)
     train, test = d.where(F.col("split") == "train"), d.where(F.col("split") == "test")
     rows = []
     for kind in ("lr", "nb", "tree"):

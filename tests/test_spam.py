@@ -59,3 +59,10 @@ def test_rules_teach_a_classifier(spark):
     assert right >= 0.8 and area >= 0.88, (right, area)
     same = d.join(gold, "msg_id").groupBy("text").agg((F.max("p_spam") - F.min("p_spam")).alias("gap"))
     assert same.agg(F.max("gap")).first()[0] < 1e-12
+
+
+def test_committee_tasks_stay_small_when_one_file_holds_all(spark, sf001):
+    d = plans._committee_rows(spark, sf001, rows=100)
+    sizes = [r["count"] for r in d.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == plans.split_messages(spark, sf001).count() and max(sizes) < 200
+    d.unpersist()
