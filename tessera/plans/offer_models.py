@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scans import chunked_index
@@ -15,16 +17,17 @@ from tessera.operators.boosting import boosted_table, combinations, shapley_tabl
 from tessera.operators.models import assemble, bins_for, hash_fraction, probabilities, rbf_landmark_features
 from tessera.operators.vectors import knn_join
 from tessera.plans.offers import LEVELS, encoded_offers, offers, seniority_level
-from tessera.session import cut_lineage, scratch_path
+from tessera.session import cut_lineage, scratch_path, side_by_side
 
 KEY = ["offer_id", "year", "month"]
 SEED = 17
 
 
 def _level_rows(spark, data_dir) -> DataFrame:
+    """Offers of known seniority with the features of the classifiers, encoded once for all that are fitted on them."""
     d = encoded_offers(spark, data_dir).where(F.col("seniority").isin(LEVELS))
-    return d.withColumn("y", seniority_level().cast("double")).withColumn(
-        "tech_ix", F.coalesce(F.col("tech_index"), F.lit(-1)).cast("double"))
+    return cut_lineage(d.select(*KEY, "split", "seniority", "salary", "company_size_filled", "location", seniority_level().cast("double").alias("y"),
+                                F.coalesce(F.col("tech_index"), F.lit(-1)).cast("double").alias("tech_ix")))
 
 
 _TREE_NUM = ["salary", "company_size_filled", "tech_ix"]
@@ -77,31 +80,37 @@ def seniority_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
                                          probabilities().alias("probs"))
 
 
+def _fit_members(feats: DataFrame, bins: int) -> dict:
+    """The tree, forest and network of the ensemble, fitted side by side: each step of one is too small to fill a cluster."""
+    members = {
+        "tree": DecisionTreeClassifier(featuresCol="_raw", maxDepth=10, maxBins=bins, seed=SEED),
+        "forest": RandomForestClassifier(featuresCol="_raw", numTrees=20, maxDepth=10, maxBins=bins, seed=SEED),
+        "mlp": MultilayerPerceptronClassifier(layers=[len(_TREE_NUM) + 1, 16, 4], maxIter=80, seed=SEED),
+    }
+    fits = [m.setLabelCol("y").setPredictionCol(f"h_{name}").setProbabilityCol("_p").setRawPredictionCol("_r") for name, m in members.items()]
+    return dict(zip(members, side_by_side(feats.sparkSession, lambda m: m.fit(feats), fits)))
+
+
+def _member_scores(d: DataFrame, train: Column, score: Column) -> DataFrame:
+    """Level probabilities (p_) and likeliest level (h_) by each member for the rows to score, after learning from ``train``."""
+    coded, feats = assemble(d.where(train | score), _TREE_NUM, ["location"], d.where(train), scale=True)
+    feats = feats.cache()
+    out = feats.where(score)
+    for name, model in _fit_members(feats.where(train), bins_for(coded, 512)).items():
+        out = model.transform(out).withColumn(f"p_{name}", probabilities("_p")).drop("_p", "_r")
+    # the steps of later fits would carry the models along
+    return cut_lineage(out.drop("_raw", "features", "location_ix"))
+
+
 def seniority_ensemble(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
     """Hard vote (ties to the forest), soft vote, and a logistic model stacked on out-of-fold probabilities."""
     d = _level_rows(spark, data_dir).withColumn("_fold", F.floor(hash_fraction(["offer_id"], SEED + 1) * folds))
-
-    def member_probs(train_rows: DataFrame, score_rows: DataFrame) -> DataFrame:
-        both = train_rows.withColumn("split", F.lit("train")).unionByName(score_rows.withColumn("split", F.lit("score")))
-        feats, tree, forest = _tree_models(both)
-        mfeats, mlp = _mlp(both)
-        sc = feats.where(F.col("split") == "score")
-        pt = tree.transform(sc).select(*KEY, probabilities().alias("p_tree"), F.col("prediction").alias("h_tree"))
-        pf = forest.transform(sc).select(*KEY, probabilities().alias("p_forest"), F.col("prediction").alias("h_forest"))
-        pm = mlp.transform(mfeats.where(F.col("split") == "score")).select(
-            *KEY, probabilities().alias("p_mlp"), F.col("prediction").alias("h_mlp"))
-        return pt.join(pf, KEY).join(pm, KEY)
-
-    train = d.where(F.col("split") == "train").drop("split")
-    parts = []
-    for k in range(folds):
-        parts.append(member_probs(train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    full = member_probs(train, d.drop("split"))
+    train, fold = F.col("split") == "train", F.col("_fold")
+    sides = [(train, F.lit(True)), *[(train & (fold != k), train & (fold == k)) for k in range(folds)]]
+    full, *parts = side_by_side(spark, lambda s: _member_scores(d, *s), sides)
+    oof = reduce(DataFrame.unionByName, parts)
     feat = F.concat("p_tree", "p_forest", "p_mlp")
-    stack_train = oof.join(train.select(*KEY, "y"), KEY).withColumn("features", array_to_vector(feat))
+    stack_train = oof.withColumn("features", array_to_vector(feat))
     lr = LogisticRegression(labelCol="y", maxIter=200, regParam=0.01).fit(stack_train)
     scored = lr.transform(full.withColumn("features", array_to_vector(feat)))
     votes = F.array("h_tree", "h_forest", "h_mlp")
@@ -112,7 +121,6 @@ def seniority_ensemble(spark: SparkSession, data_dir: str, folds: int = 2) -> Da
     mean_p = F.zip_with(F.zip_with("p_tree", "p_forest", lambda a, b: a + b), "p_mlp", lambda a, b: (a + b) / 3)
     soft = F.array_position(mean_p, F.array_max(mean_p)) - 1
     return (scored.withColumn("_hard", hard.cast("double")).withColumn("_soft", soft.cast("double"))
-            .join(d.select(*KEY, "split"), KEY)
             .select(*KEY, "split", _level_name("_hard").alias("hard"), _level_name("_soft").alias("soft"),
                     _level_name("prediction").alias("stacked")))
 

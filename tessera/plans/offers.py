@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import salary as ops
 from tessera.operators.relational import intersect_keys, select_columns
-from tessera.session import scratch_path
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.job_offers import contract_ratio, ingest_offers, with_midpoints
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import read_table
@@ -85,8 +85,11 @@ def offers_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split offers with size and seniority imputed and technology encoded, fitted on 'train'."""
-    rows = split_offers(offers(spark, data_dir))
+    """Split offers with size and seniority imputed and technology encoded, fitted on 'train'.
+
+    Split and statistics read the rows many times, so both steps are written once.
+    """
+    rows = cut_lineage(split_offers(cut_lineage(offers(spark, data_dir))))
     fitted = ops.fit_impute_encode(rows.where(F.col("split") == "train"), "company_size", "seniority", "technology")
     return ops.apply_impute_encode(rows, fitted, "company_size", "seniority", "technology")
 

@@ -1,11 +1,28 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import offer_models as plans
 from tests.conftest import data_root
 
 
+@pytest.fixture(scope="module")
+def made_offers(spark, tmp_path_factory):
+    """Offers made up for these tests: 200 offers in two monthly files, pay and size growing with seniority."""
+    root = str(tmp_path_factory.mktemp("offers"))
+    i = F.col("id")
+    level = F.element_at(F.array(*map(F.lit, plans.LEVELS)), (i % 4 + 1).cast("int"))
+    pay = 4000.0 + 5000 * (i % 4) + 7 * (i % 50)
+    spark.range(200).select(
+        i.alias("offer_id"), F.format_string("2024%02d_offers.csv", i % 2 + 1).alias("source_file"), F.lit("Made Up Ltd").alias("company"),
+        F.element_at(F.array(F.lit("Dunmere"), F.lit("Remote")), (i % 2 + 1).cast("int")).alias("location"), F.lit("go").alias("technology"),
+        level.alias("seniority"), (10.0 + 3 * (i % 40)).alias("company_size"), pay.alias("salary_b2b_min"), (pay + 2000).alias("salary_b2b_max"),
+        F.lit(None).cast("double").alias("salary_employment_min"), F.lit(None).cast("double").alias("salary_employment_max"),
+    ).write.parquet(f"{root}/job_offers.parquet")
+    return root
+
+
 def _acc(df, a, b):
     return df.agg(F.avg((F.col(a) == F.col(b)).cast("double"))).first()[0]
 
@@ -67,3 +84,10 @@ def test_ensemble_laws_and_importance(spark, sf001):
     assert _acc(t, "stacked", "seniority") >= best - 0.02 - 0.05
     imp = plans.permutation_importance(spark, sf001).collect()
     assert len(imp) == 4 and all(r["repeats"] == 10 for r in imp)
+
+
+def test_ensemble_reads_offers_once_and_keeps_every_row(spark, made_offers):
+    e = plans.seniority_ensemble(spark, made_offers)
+    assert not e.inputFiles()  # encoded offers are stored, not made again for each fold and member
+    assert e.count() == e.select(plans.KEY).distinct().count() == 200
+    assert {r["split"] for r in e.select("split").distinct().collect()} == {"train", "test"}
