@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -59,10 +61,16 @@ def regression_quality(df: DataFrame, pred: str, label: str) -> dict:
 def rbf_landmark_features(df: DataFrame, landmarks: DataFrame, gamma: float, vec: str, out: str) -> DataFrame:
     """Similarity exp(-gamma * |x - l|^2) to each landmark row.
 
-    ``landmarks`` holds a fixed, small number of rows with an array column
-    ``lm``; they travel as one broadcast row rather than as literals in the plan.
+    ``landmarks`` holds a fixed, small number of rows with an array column ``lm``; they travel with the function.
     """
-    table = landmarks.agg(F.collect_list("lm").alias("_lms"))
-    sims = F.transform("_lms", lambda l: F.exp(-F.lit(gamma) * F.aggregate(
-        F.zip_with(F.col(vec), l, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)))
-    return df.crossJoin(F.broadcast(table)).withColumn(out, array_to_vector(sims)).drop("_lms")
+    points = np.array([r["lm"] for r in landmarks.select("lm").collect()])
+
+    @F.pandas_udf("array<double>")
+    def similarities(rows: pd.Series) -> pd.Series:
+        x = np.stack(rows.to_numpy()) if len(rows) else np.zeros((0, points.shape[1]))
+        square = np.zeros((len(x), len(points)))
+        for i in range(points.shape[1]):
+            square += (x[:, i, None] - points[None, :, i]) ** 2
+        return pd.Series(list(np.exp(-gamma * square)))
+
+    return df.withColumn(out, array_to_vector(similarities(vec)))

@@ -214,14 +214,13 @@ def senior_svm(spark: SparkSession, data_dir: str, landmarks: int = 100) -> Data
     dim = len(train.select("_x").first()[0])
     st = train.agg(F.array(*[F.avg(F.col("_x")[i]) for i in range(dim)]).alias("m"),
                    F.array(*[F.stddev_pop(F.col("_x")[i]) for i in range(dim)]).alias("s"))
-    z = d.crossJoin(F.broadcast(st)).withColumn(
-        "z", F.transform("_x", lambda x, i: F.when(F.col("s")[i] > 0, (x - F.col("m")[i]) / F.col("s")[i]).otherwise(0.0)))
-    z = z.withColumn("features", array_to_vector("z")).withColumn("label", F.col("target").cast("double")).cache()
+    scaled = F.transform("_x", lambda x, i: F.when(F.col("s")[i] > 0, (x - F.col("m")[i]) / F.col("s")[i]).otherwise(0.0))
+    z = cut_lineage(d.crossJoin(F.broadcast(st)).select(*KEY, "split", "target", scaled.alias("z")))
+    z = z.select("*", array_to_vector("z").alias("features"), F.col("target").cast("double").alias("label"))
     tr = z.where(F.col("split") == "train")
     linear = LinearSVC(maxIter=50, regParam=0.001).fit(tr)
     picks = tr.withColumn("_h", hash_fraction(KEY, SEED)).orderBy("_h", *KEY).limit(landmarks).select(F.col("z").alias("lm"))
-    gamma = 1.0 / dim
-    rz = rbf_landmark_features(z, picks, gamma, "z", "rbf").cache()
+    rz = rbf_landmark_features(z, picks, 1.0 / dim, "z", "rbf")
     rbf = LinearSVC(featuresCol="rbf", maxIter=50, regParam=0.001).fit(rz.where(F.col("split") == "train"))
     out = rbf.transform(linear.transform(rz).withColumnRenamed("prediction", "_lin").drop("rawPrediction"))
     return out.select(*KEY, "split", "target", F.col("_lin").cast("int").alias("linear_pred"),

@@ -1,8 +1,10 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.models import rbf_landmark_features
 from tessera.plans import offer_models as plans
 from tests.conftest import data_root
 
@@ -91,3 +93,16 @@ def test_ensemble_reads_offers_once_and_keeps_every_row(spark, made_offers):
     assert not e.inputFiles()  # encoded offers are stored, not made again for each fold and member
     assert e.count() == e.select(plans.KEY).distinct().count() == 200
     assert {r["split"] for r in e.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_senior_svm_fits_on_stored_rows(spark, made_offers):
+    assert not plans._svm_rows(spark, made_offers).inputFiles()
+    d = plans.senior_svm(spark, made_offers, landmarks=20)
+    assert d.count() == 200 and _acc(d, "rbf_pred", "target") >= 0.9
+
+
+def test_rbf_similarities(spark):
+    rows = spark.createDataFrame([([0.0, 1.0],), ([2.0, -1.0],)], "z array<double>")
+    marks = spark.createDataFrame([([0.0, 1.0],), ([1.0, 1.0],), ([0.0, -1.0],)], "lm array<double>")
+    got = [r["s"].toArray() for r in rbf_landmark_features(rows, marks, 0.5, "z", "s").collect()]
+    assert np.allclose(got, np.exp([[0.0, -0.5, -2.0], [-4.0, -2.5, -2.0]]))
