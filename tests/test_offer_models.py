@@ -106,3 +106,8 @@ def test_rbf_similarities(spark):
     marks = spark.createDataFrame([([0.0, 1.0],), ([1.0, 1.0],), ([0.0, -1.0],)], "lm array<double>")
     got = [r["s"].toArray() for r in rbf_landmark_features(rows, marks, 0.5, "z", "s").collect()]
     assert np.allclose(got, np.exp([[0.0, -0.5, -2.0], [-4.0, -2.5, -2.0]]))
+
+
+def test_mlp_fits_on_stored_rows(spark, made_offers):
+    assert not plans._level_rows(spark, made_offers).inputFiles()
+    assert plans.seniority_mlp(spark, made_offers).count() == 200
