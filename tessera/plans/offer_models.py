@@ -248,7 +248,7 @@ def trainee_oversample(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     tr = d.where(F.col("seniority") == "trainee").withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in KEY]))
     tr = chunked_index(tr, [], ["_h", *KEY], F.shiftright("_h", 54), "_i").withColumn("_i", F.col("_i") - 1)
     tr = tr.withColumn("vec_id", F.col("_i")).withColumn("v", F.array("z_salary", "z_size")).cache()
-    nb = knn_join(tr.select("vec_id", "v"), k)
+    nb = cut_lineage(knn_join(tr.select("vec_id", "v"), k))
     n_nb = nb.groupBy("vec_id").agg(F.count(F.lit(1)).alias("_m"))
     syn = spark.range(need).withColumnRenamed("id", "j").withColumn("vec_id", F.col("j") % n_t)
     syn = syn.join(n_nb, "vec_id").withColumn("rank", (F.pmod(F.xxhash64(F.lit(seed), "j"), F.col("_m")) + 1).cast("int"))
