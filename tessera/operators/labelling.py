@@ -146,8 +146,11 @@ def bayes_fold_accuracy(items: DataFrame, values: DataFrame, ident: str) -> Data
     ``items`` has id, gold (1 or 0) and fold; ``values`` has features (name of the set), id,
     feature and value > 0.  The model of a fold is all counts less those of the fold, so counts are
     taken once, not once per fold.  Returns features, size, mean_accuracy and std_accuracy.
+
+    There are far more values than ids, so they are neither stored nor sent: ``values`` is read twice, and the
+    weights of sets with up to 100,000 features go to where the values are.
     """
-    rows = cut_lineage(values.join(items, ident))
+    rows = values.join(items, ident)
     per = rows.groupBy("features", "feature", "fold").agg(
         F.sum(F.when(F.col("gold") == 1, F.col("value")).otherwise(0.0)).alias("s"), F.sum(F.when(F.col("gold") == 0, F.col("value")).otherwise(0.0)).alias("h"))
     same = Window.partitionBy("features", "feature")  # at most one row per fold
@@ -161,8 +164,15 @@ def bayes_fold_accuracy(items: DataFrame, values: DataFrame, ident: str) -> Data
     chance = lambda side: F.log((F.col(f"{side}_left") + 1) / (F.col(f"{side}_all") + F.col("v")))
     model = per.where("s_left + h_left > 0").join(totals, ["features", "fold"]).select(
         "features", "fold", "feature", (chance("s") - chance("h")).alias("weight"))
-    scores = rows.join(model, ["features", "fold", "feature"]).select("features", ident, "fold", "gold", (F.col("value") * F.col("weight")).alias("score"))
+    weights = model.groupBy("features", "feature").agg(F.map_from_entries(F.collect_list(F.struct("fold", "weight"))).alias("weights"))
     sizes = totals.groupBy("features").agg(F.max("size").alias("size"))
+    few = F.col("features").isin([r["features"] for r in sizes.where(F.col("size") <= 100_000).collect()])
+
+    def scored(known: DataFrame, own: Column) -> DataFrame:
+        score = F.sum(F.col("value") * F.col("weights")[F.col("fold")]).alias("score")
+        return rows.where(own).join(known, ["features", "feature"]).groupBy("features", ident, "fold", "gold").agg(score)
+
+    scores = scored(F.broadcast(weights.where(few)), few).unionByName(scored(weights.where(~few), ~few)).where("score is not null")
     # Items without a known feature are judged by the class shares alone.
     bare = items.crossJoin(F.broadcast(sizes.select("features"))).select("features", ident, "fold", "gold", F.lit(0.0).alias("score"))
     shares = items.groupBy("fold").agg(F.count_if(F.col("gold") == 1).alias("s"), F.count_if(F.col("gold") == 0).alias("h"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import contains_ci, starts_with_ci, strip_ws, with_match_spans, ws_tokens
 from tessera.operators import labelling, text
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 #: Numbers of buckets for which hashed features are compared with words.
@@ -263,10 +264,9 @@ def text_feature_comparison(spark, data_dir):
     """Accuracy of a spam classifier on words, on word clusters and on words hashed into few or many buckets."""
     items = _messages(spark, data_dir).select("msg_id", labelling.gold_label(F.col("label")).alias("gold"), F.pmod("msg_id", F.lit(10)).alias("fold")).where(
         "gold is not null and fold is not null")
-    counts = tokenize_messages(spark, data_dir).groupBy("msg_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    hashed = text.hashed_features(counts, "msg_id", BUCKETS)
-    value = F.col("n").cast("double").alias("value")
-    values = (counts.select(F.lit("tokens").alias("features"), "msg_id", F.col("token").alias("feature"), value)
-              .unionByName(bag_of_clusters(spark, data_dir).select(F.lit("clusters").alias("features"), "msg_id", F.col("cluster").alias("feature"), value))
-              .unionByName(hashed.select(F.concat(F.lit("hash_"), "buckets").alias("features"), "msg_id", F.col("bucket").cast("string").alias("feature"), "value")))
+    clusters = (read_table(spark, data_dir, "word_clusters").groupBy(F.col("word").alias("token"))
+                .agg(F.collect_list(F.coalesce("cluster", F.lit("UNK"))).alias("clusters")))
+    counts = (tokenize_messages(spark, data_dir).join(items, "msg_id", "left_semi").groupBy("msg_id", "token").agg(F.count(F.lit(1)).alias("n"))
+              .join(clusters, "token", "left").withColumn("clusters", F.coalesce("clusters", F.array(F.lit("UNK")))))
+    values = text.feature_sets(cut_lineage(counts), "msg_id", {"tokens": F.array("token"), "clusters": F.col("clusters")}, BUCKETS)
     return labelling.bayes_fold_accuracy(items, values, "msg_id")

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from statistics import mean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.raster import similar_images
+from tessera.operators.text import feature_sets
 from tessera.plans import messages, vectors
 from tests.oracle import assert_same
 
@@ -65,3 +67,14 @@ def test_text_features_equal_brute_force(spark, sf0001):
     for name, features in sets.items():
         assert got[name]["size"] == len({t for m in gold for t in features[m]}), name
         assert (got[name].mean_accuracy, got[name].std_accuracy) == pytest.approx(accuracy(features, gold)), name
+
+
+def test_feature_sets_send_tokens_only(spark, capsys):
+    counts = spark.createDataFrame([(1, "song", 2), (1, "love", 1), (2, "song", 1)], "msg_id long, token string, n long")
+    sets = feature_sets(counts, "msg_id", {"tokens": F.array("token")}, [1])
+    sets.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    sign = {t: -1 if int(hashlib.md5(t.encode()).hexdigest()[:8], 16) % 2 else 1 for t in ("song", "love")}
+    expected = {(1, "tokens", "song", 2.0), (1, "tokens", "love", 1.0), (2, "tokens", "song", 1.0), (2, "hash_1", "0", 1.0),
+                (1, "hash_1", "0", float(abs(2 * sign["song"] + sign["love"])))}
+    assert {tuple(r) for r in sets.collect()} == expected
