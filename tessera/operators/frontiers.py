@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,22 +146,26 @@ def _scores(rays: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return _ratio(rays[:, x.shape[1]:] @ y.T, rays[:, :x.shape[1]] @ x.T)
 
 
-def _super_scores(x: np.ndarray, y: np.ndarray, owner: np.ndarray, owners: int, bounding: np.ndarray) -> np.ndarray:
-    """For each bounding unit, its best score when it does not bound the weights of its owner itself."""
+def _super_scores(x: np.ndarray, y: np.ndarray, owner: np.ndarray, owners: int, bounding: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each bounding unit, its best score when it does not bound the weights of its owner itself.
+
+    Only weights that score it at least 1 can raise its score, so its own limit is turned round.  That leaves a small part
+    of the weights, which few of the other units cut.
+    """
     rest = np.setdiff1d(np.arange(len(x)), bounding)
     # without one of them, only the others and those that bound the rest can matter
     near = np.concatenate([bounding, rest[_weight_sets(x[rest], y[rest], owner[rest], owners)[2]]])
     near = near[np.argsort(owner[near], kind="stable")]
-    out = np.empty(len(bounding))
+    out = scores[bounding]
     sizes = np.bincount(owner[near], minlength=owners)[owner[bounding]]
     for part in np.split(np.arange(len(bounding)), np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK)) + 1):
         left_out = bounding[part]
         case, other = _matches(owner[left_out], owner[near])
         other = near[other]
-        case, other = case[other != left_out[case]], other[other != left_out[case]]
-        rays, of, _ = _weight_sets(x[other], y[other], case, len(part))
+        side = np.where(other == left_out[case], -1.0, 1.0)[:, None]
+        rays, of, _ = _weight_sets(side * x[other], side * y[other], case, len(part))
         score = _ratio((rays[:, x.shape[1]:] * y[left_out[of]]).sum(axis=1), (rays[:, :x.shape[1]] * x[left_out[of]]).sum(axis=1))
-        out[part] = np.maximum.reduceat(score, np.searchsorted(of, np.arange(len(part)))) if len(part) else 0.0
+        np.maximum.at(out, part[of], score)
     return out
 
 
@@ -228,7 +233,7 @@ def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str
               f"peers array<struct<peer_id:long,weight:double>>, multipliers array<double>, "
               f"cross_efficiency double")
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+    def score(pdf: pd.DataFrame) -> pa.RecordBatch:
         owner = pd.factorize(pdf[by], use_na_sentinel=False)[0]
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         sizes = np.diff(starts, append=len(pdf))
@@ -248,25 +253,28 @@ def dea(alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str], key: str
             eff[own] = np.minimum(theta, 1.0)
             best[own] = first_ray[g] + chosen
             cross[own] = np.bincount(chosen, minlength=len(scores)) @ scores / size
-        peers = [[{"peer_id": int(i), "weight": 1.0}] for i in ids]
-        below = np.flatnonzero(eff < 1 - 1e-9)
-        for u in below:
-            peers[u] = []
-        for u, k, v in zip(*(c.tolist() for c in _peer_mixes(rays, best, x, y, owner, eff, below, bounding))):
-            peers[u].append({"peer_id": int(ids[k]), "weight": v})
+        own, below = np.flatnonzero(eff >= 1 - 1e-9), np.flatnonzero(eff < 1 - 1e-9)
+        unit, peer, share = (np.concatenate(v) for v in zip((own, own, np.ones(len(own))),
+                                                            _peer_mixes(rays, best, x, y, owner, eff, below, bounding)))
+        order = np.argsort(unit, kind="stable")
+        mixes = pa.StructArray.from_arrays([pa.array(ids[peer[order]]), pa.array(share[order])], ["peer_id", "weight"])
         sup = eff.copy()
-        sup[bounding] = _super_scores(x, y, owner, len(starts), bounding)
+        sup[bounding] = _super_scores(x, y, owner, len(starts), bounding, eff)
         weights = rays[best]
         mult = (weights / (weights[:, :len(inputs)] * x).sum(axis=1, keepdims=True)
                 / np.hstack([in_scale, out_scale])[owner])
-        return pd.DataFrame({key: ids, by: pdf[by], "efficiency": eff, "super_efficiency": np.where(np.isfinite(sup), sup, None),
-                             "peers": peers, "multipliers": mult.tolist(), "cross_efficiency": cross})
+        ends = np.arange(len(pdf) + 1, dtype=np.int32)
+        return pa.RecordBatch.from_pydict({
+            key: ids, by: pa.array(pdf[by], pa.string(), from_pandas=True), "efficiency": eff,
+            "super_efficiency": pa.array(sup, mask=~np.isfinite(sup)),
+            "peers": pa.ListArray.from_arrays(np.searchsorted(unit[order], ends).astype(np.int32), mixes),
+            "multipliers": pa.ListArray.from_arrays(ends * mult.shape[1], mult.ravel()), "cross_efficiency": cross})
 
-    def score_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(score, _whole_groups(frames, by))
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(score, _whole_groups((b.to_pandas() for b in batches), by))
 
     rows = spread(alts.select(key, by, *inputs, *outputs), by).sortWithinPartitions(by, key)
-    return rows.mapInPandas(score_all, schema)
+    return rows.mapInArrow(score_all, schema)
 
 
 def dea_targets(scores: DataFrame, alts: DataFrame, inputs: Sequence[str], outputs: Sequence[str],

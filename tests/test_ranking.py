@@ -109,3 +109,21 @@ def test_frames_are_cut_between_groups():
         assert pd.concat(got)["n"].tolist() == list(range(10))
         groups = [set(f["g"].fillna("")) for f in got]
         assert sum(map(len, groups)) == 5
+
+
+def test_search_without_a_unit_stays_near_it(monkeypatch):
+    """Super-efficiency looks at weights near the unit left out, so its work grows with the units on the frontier, not their square."""
+    n = 80
+    angle = np.linspace(0.1, 1.4, n)
+    x, y = np.ones((n, 2)), np.column_stack([np.cos(angle), np.sin(angle)])
+    owner = np.zeros(n, dtype=int)
+    rays, _, bounding = frontiers._weight_sets(x, y, owner, 1)
+    assert len(bounding) == n
+    found, search = [], frontiers._weight_sets
+    monkeypatch.setattr(frontiers, "_weight_sets", lambda *a: found.append(search(*a)) or found[-1])
+    best = frontiers._super_scores(x, y, owner, 1, bounding, np.ones(n))
+    assert sum(len(r) for r, _, _ in found) < 12 * n
+    for u, score in zip(bounding, best):
+        others = np.delete(np.arange(n), u)
+        alone = search(x[others], y[others], owner[others], 1)[0]
+        assert abs(score - frontiers._scores(alone, x[[u]], y[[u]]).max()) < 1e-9
