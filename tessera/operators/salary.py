@@ -97,7 +97,8 @@ def stratified_split(rows: DataFrame, ident: str, first_order: Sequence[str], st
                            ["_sk"], ["_h", ident], F.shiftright("_h", 64 - bucket_bits), "_r")
     sides = (ranked.join(sizes, ranked["_stratum"].eqNullSafe(sizes["_stratum"]))
              .select(ident, F.when(F.col("_r") <= F.col("_k"), "test").otherwise("train").alias("split")))
-    return rows.join(sides, ident)
+    # rows that compress well look small enough to be sent whole to every executor
+    return rows.join(sides.hint("merge"), ident)
 
 
 def fit_impute_encode(train: DataFrame, size_col: str, category_col: str, code_col: str) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import offers, runs
+from tessera.session import cut_lineage
 from tests.oracle import assert_same
 
 
@@ -30,6 +31,14 @@ def test_split_is_stratified_seeded_and_offer_wise(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_split_never_gathers_the_offers_themselves(spark):
+    rows = cut_lineage(spark.range(100).select(F.col("id").alias("offer_id"), F.lit(2024).alias("year"), F.lit(1).alias("month"), F.lit("mid").alias("seniority")))
+    split = offers.split_offers(rows)
+    joins = [line for line in split._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert "SortMergeJoin [offer_id" in joins[0]  # the last step, which joins each offer to its side
+    assert split.count() == 100 and split.where("split = 'test'").count() == 20
+
+
 def test_encoding_fitted_on_train(spark, sf001):
     enc = offers.offers_impute_encode(spark, sf001).collect()
     widths = {len(r["tech_onehot"]) for r in enc}
